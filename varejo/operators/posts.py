@@ -181,6 +181,11 @@ def collected_rows(
     """
     term = F.broadcast(top_line.select(search_term("LINHA", suffix, separator).alias("term")).limit(1))
     hits = in_language(posts, lang).join(term, contains_all_words(words("text"), words("term")), "left_semi")
-    taken = newest(distinct_posts(hits), limit)
+    # Flatten before removing copies, so the de-duplication aggregates flat
+    # columns with a hash aggregate instead of sorting nested structs.
+    flat = flatten(hits, keep_id=True).withColumnRenamed("date", "created_at").dropDuplicates(["id"])
+    taken = newest(flat, limit)
     full = with_full_text(taken, texts)
-    return flatten(full).select(*COLLECTED_COLUMNS)
+    return full.select(
+        "user_name", "user_location", "user_verified", F.col("created_at").alias("date"), "text", "source"
+    )

@@ -259,3 +259,13 @@ r AS (SELECT LINHA, id, CAST(row_number() OVER (PARTITION BY LINHA ORDER BY crea
       FROM m QUALIFY rank <= 50)
 SELECT tops.ANO, tops.MES, tops.LINHA, r.rank, r.id FROM tops JOIN r ON tops.LINHA = r.LINHA
 """
+
+
+# The stored rows of one post collection with the default parameters.
+COLLECT_TOP_LINE_POSTS_SQL = f"""
+WITH r AS ({POST_SEARCH_NEWEST_SQL}),
+p AS (SELECT DISTINCT id, "user" AS u, created_at, text, source FROM posts)
+SELECT p.u.name AS user_name, p.u.location AS user_location, p.u.verified AS user_verified,
+       p.created_at AS date, coalesce(t.full_text, p.text) AS text, p.source
+FROM r JOIN p ON r.id = p.id LEFT JOIN post_texts t ON t.id = r.id
+"""
