@@ -31,15 +31,16 @@ def name_key(c: str | Column) -> Column:
 
 def words(c: str | Column) -> Column:
     """Lower-cased words of a string, in order, empty pieces dropped (NULL stays NULL)."""
-    return F.filter(F.split(F.lower(_col(c)), WORD_SEPARATOR), lambda w: w != F.lit(""))
+    return F.array_remove(F.split(F.lower(_col(c)), WORD_SEPARATOR), "")
 
 
 def contains_all_words(text_words: Column, term_words: Column) -> Column:
     """True when every word of the term occurs among the text's words.
 
-    A term with no words matches nothing (``forall`` alone is true on an empty array).
+    A term with no words matches nothing.  Written with ``array_except`` rather
+    than a lambda so the test compiles into whole-stage generated code.
     """
-    return (F.size(term_words) > 0) & F.forall(term_words, lambda w: F.array_contains(text_words, w))
+    return (F.size(term_words) > 0) & (F.size(F.array_except(term_words, text_words)) == 0)
 
 
 def search_term(line: str | Column, suffix: str, separator: str = "") -> Column:

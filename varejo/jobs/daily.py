@@ -42,9 +42,8 @@ def append_workbooks_to_facts(files: DataFrame, rows: DataFrame, fact_table: str
     ``source_file`` and the load time; rows with unconvertible cells are
     quarantined instead.
     """
-    stacked = W.union_by_name(files, rows)
-    store.append(W.bad_rows(stacked), quarantine_table)
-    good = W.good_rows(stacked).withColumn("loaded_at", F.current_timestamp())
+    store.append(W.bad_rows(files, rows), quarantine_table)
+    good = W.good_rows(files, rows).withColumn("loaded_at", F.current_timestamp())
     store.append(good.select(*[f.name for f in FACT.fields]), fact_table)
 
 

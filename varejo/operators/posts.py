@@ -145,7 +145,7 @@ def hashtag_texts() -> Column:
 
     NULL when the entities or the list are NULL; a NULL text gives a NULL element.
     """
-    return F.transform(F.col("entities.hashtags"), lambda h: h["text"])
+    return F.col("entities.hashtags.text")
 
 
 def post_hashtag_pairs(posts: DataFrame) -> DataFrame:

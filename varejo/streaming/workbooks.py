@@ -36,10 +36,9 @@ def ingest(
 
     def load(files: DataFrame, batch_id: int) -> None:
         batch = f"{batch_id:012d}"
-        stacked = W.union_by_name(files, rows)
         tag = F.lit(batch).alias("load_batch")
-        store.replace_partitions(W.good_rows(stacked).select("*", tag), fact_table, "load_batch")
-        store.replace_partitions(W.bad_rows(stacked).select("*", tag), quarantine_table, "load_batch")
+        store.replace_partitions(W.good_rows(files, rows).select("*", tag), fact_table, "load_batch")
+        store.replace_partitions(W.bad_rows(files, rows).select("*", tag), quarantine_table, "load_batch")
         store.replace_partitions(W.rejected_workbooks(files).select("*", tag), rejected_table, "load_batch")
 
     writer = new_files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
