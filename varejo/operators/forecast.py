@@ -19,9 +19,14 @@ from varejo.functions.calendar import month_index
 
 def next_month_forecast(line_month: DataFrame, key: str = "LINHA") -> DataFrame:
     """``key``, ANO, MES of the forecast month, ``forecast``, ``method``, ``history_months``."""
-    rows = line_month.where(
-        F.col(key).isNotNull() & F.col("ANO").isNotNull() & F.col("MES").isNotNull()
-    ).withColumn("_idx", month_index())
+    # The monthly summary is small; checkpointing it lets the forecast month (a
+    # scalar over all lines) and the per-line aggregate read it without a second
+    # scan of the facts.
+    rows = (
+        line_month.where(F.col(key).isNotNull() & F.col("ANO").isNotNull() & F.col("MES").isNotNull())
+        .withColumn("_idx", month_index())
+        .checkpoint()
+    )
     target = rows.agg(F.max("_idx") + 1).scalar()
     lag = target - F.col("_idx")  # 1 for the last month, 12 for the same month last year
     y = F.col("QTD_VENDA").cast("double")
