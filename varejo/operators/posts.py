@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varejo.functions.text import contains_all_words, search_term, words
+from varejo.operators.joins import small_side
 
 # The six stored columns of a collected post.
 COLLECTED_COLUMNS = ("user_name", "user_location", "user_verified", "date", "text", "source")
@@ -49,22 +50,27 @@ def terms_for(names: DataFrame, key: str, suffix: str, separator: str = "") -> D
 def search_many(posts: DataFrame, terms: DataFrame, lang: str, keep: Sequence[str] = ("created_at",)) -> DataFrame:
     """Match posts against many terms at once: one row per distinct (term row, post id).
 
+    The result is unique on (term row, id): counting its rows per term counts
+    distinct posts.
+
     Rather than testing every post against every term, the distinct words of each
-    post are joined to the words of the terms on equality.  The term side is
-    small (one row per line or month), so adaptive execution broadcasts it once
-    its measured size is under the broadcast threshold and keeps a shuffle join
-    otherwise.  A (term, post) pair matches when the number of distinct joined
-    words equals the term's number of distinct words.
+    post are joined to the words of the terms on equality.  The term side (one
+    row per line or month) is materialised once and broadcast when its row count
+    is proven small, else joined with a shuffle.  A (term, post) pair matches when
+    the number of distinct joined words equals the term's number of distinct
+    words.
     """
     term_cols = [c for c in terms.columns]
     post_words = in_language(posts, lang).select(
         "id", *keep, F.explode(F.array_distinct(words("text"))).alias("_word")
     )
     tw = F.array_distinct(words("term"))
-    term_words = terms.select(*term_cols, F.size(tw).alias("_n_words"), F.explode(tw).alias("_word"))
+    term_words = small_side(terms.select(*term_cols, F.size(tw).alias("_n_words"), F.explode(tw).alias("_word")))
     joined = post_words.join(term_words, "_word")
+    # A set of at most the term's words per pair: combined on the map side, one
+    # shuffle, and copies of a post add no new words.
     per_pair = joined.groupBy(*term_cols, "_n_words", "id", *keep).agg(
-        F.count_distinct("_word").alias("_hits")
+        F.size(F.collect_set("_word")).alias("_hits")
     )
     return per_pair.where(F.col("_hits") == F.col("_n_words")).select(*term_cols, "id", *keep)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from varejo.functions.calendar import month_of, year_of
 from varejo.functions.text import contains_all_words, search_term, words
 from varejo.operators import consolidate, posts as P, ranking
+from varejo.operators.joins import small_side
 from varejo.plans.sales import (
     TOP_LINE_EVERY_MONTH_SQL,
     TOP_LINE_OF_MONTH_SQL,
@@ -110,9 +111,9 @@ def line_mentions_all_lines(
     """For every raw line name of the sales, its search term and the posts matching it."""
     sales = tables.sales(spark, tables_dir)
     lines = sales.where(F.col("LINHA").isNotNull()).select("LINHA").distinct()
-    terms = P.terms_for(lines, "LINHA", suffix, separator)
+    terms = P.terms_for(lines, "LINHA", suffix, separator).checkpoint()
     hits = P.search_many(tables.posts(spark, tables_dir), terms, lang, keep=())
-    counts = hits.groupBy("LINHA").agg(F.count_distinct("id").alias("posts"))
+    counts = hits.groupBy("LINHA").agg(F.count(F.lit(1)).alias("posts"))
     return terms.join(counts, "LINHA", "left").select(
         "LINHA", "term", F.coalesce(F.col("posts"), F.lit(0)).cast("bigint").alias("posts")
     )
@@ -145,12 +146,12 @@ def line_month_sales_and_mentions(
         F.col("LINHA").isNotNull() & F.col("ANO").isNotNull() & F.col("MES").isNotNull()
     )
     post_months = posts.select(year_of("created_at").alias("ANO"), month_of("created_at").alias("MES")).distinct()
-    rows = summary.join(post_months, ["ANO", "MES"], "left_semi")
+    rows = summary.join(post_months, ["ANO", "MES"], "left_semi").checkpoint()
     terms = P.terms_for(rows.select("LINHA").distinct(), "LINHA", suffix, separator)
     hits = P.search_many(posts, terms, lang)
     mentions = hits.groupBy(
         "LINHA", year_of("created_at").alias("ANO"), month_of("created_at").alias("MES")
-    ).agg(F.count_distinct("id").alias("mentions"))
+    ).agg(F.count(F.lit(1)).alias("mentions"))
     return rows.join(mentions, ["LINHA", "ANO", "MES"], "left").select(
         "LINHA", "ANO", "MES", "QTD_VENDA", F.coalesce(F.col("mentions"), F.lit(0)).cast("bigint").alias("mentions")
     )
@@ -243,7 +244,7 @@ def top_line_posts_every_month(
     distinct line and the per-line top ``n`` is joined back to the months.
     """
     summary = consolidate.units_by_line_month(tables.sales(spark, tables_dir), sort=False)
-    tops = ranking.top_per_month(summary, "LINHA").select("ANO", "MES", "LINHA")
+    tops = small_side(ranking.top_per_month(summary, "LINHA").select("ANO", "MES", "LINHA"))
     terms = P.terms_for(tops.select("LINHA").distinct(), "LINHA", suffix, separator)
     hits = P.search_many(tables.posts(spark, tables_dir), terms, lang)
     best = P.newest_per_group(hits.select("LINHA", "id", "created_at"), ["LINHA"], n)
