@@ -129,3 +129,13 @@ def test_archive_load_fails_on_a_file_of_another_schema(spark, tmp_path):
     with pytest.raises(Exception) as err:
         archive.load_post_archive(spark, str(bad), ws.table("posts"))
     assert "part-" in str(err.value) or str(bad) in str(err.value)
+
+
+def test_archive_json_round_trip(spark, tmp_path):
+    posts = fixtures.posts(spark).drop("fetched_at")
+    path = str(tmp_path / "archive")
+    posts.write.json(path)
+    ws = Workspace(spark, "t_json")
+    loaded = archive.load_post_archive(spark, path, ws.table("posts"), fmt="json")
+    assert loaded.schema == posts.schema
+    assert sorted(rows_of(loaded), key=repr) == sorted(rows_of(posts), key=repr)
