@@ -123,8 +123,7 @@ def test_forecast_matches_direct_computation(spark):
     summary = consolidate.units_by_line_month(fixtures.sales(spark, rows), sort=False)
     got = {r.LINHA: r for r in forecast.next_month_forecast(summary).collect()}
     assert (got["X"].ANO, got["X"].MES) == (2020, 1)
-    last12 = sum(10 * m + 5 for m in range(1, 13))
-    prev12 = sum(10 * m for m in range(1, 13))
+    # Median months: the 6th of twelve values, 65 for 2019 and 60 for 2018.
     assert got["X"].method == "seasonal_growth"
-    assert math.isclose(got["X"].forecast, 15 * last12 / prev12)
+    assert math.isclose(got["X"].forecast, 15 * 65 / 60)
     assert got["Y"].method == "last_month" and got["Y"].forecast == 9

@@ -2,8 +2,9 @@
 
 The forecast month is the month after the last month of the whole sales history.
 For each line the forecast is the same month one year earlier scaled by the
-line's growth (units of the last twelve months over the twelve before), which
-keeps the December peak; lines lacking that history fall back to the same month
+line's growth (the median month of the last twelve months over the median month
+of the twelve before, so one bulk order does not swing it), which keeps the
+December peak; lines lacking that history fall back to the same month
 last year alone, then to a least-squares trend over the last twelve months, then
 to the last month's units.  Everything is one aggregate per line over the
 (small) monthly summary, so no line's history is ever collected in one place.
@@ -35,8 +36,8 @@ def next_month_forecast(line_month: DataFrame, key: str = "LINHA") -> DataFrame:
     x = -lag.cast("double")  # month position relative to the forecast month (0)
     per_line = rows.groupBy(key).agg(
         F.sum(F.when(lag == 12, y)).alias("_same_month"),
-        F.sum(F.when(in_last, y)).alias("_last12"),
-        F.sum(F.when(in_prev, y)).alias("_prev12"),
+        F.percentile_approx(F.when(in_last, y), 0.5, 10000).alias("_last12"),
+        F.percentile_approx(F.when(in_prev, y), 0.5, 10000).alias("_prev12"),
         F.sum(F.when(lag == 1, y)).alias("_last"),
         F.count(F.when(in_last & y.isNotNull(), 1)).alias("_n"),
         F.sum(F.when(in_last & y.isNotNull(), x)).alias("_sx"),
