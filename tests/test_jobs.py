@@ -139,3 +139,32 @@ def test_archive_json_round_trip(spark, tmp_path):
     loaded = archive.load_post_archive(spark, path, ws.table("posts"), fmt="json")
     assert loaded.schema == posts.schema
     assert sorted(rows_of(loaded), key=repr) == sorted(rows_of(posts), key=repr)
+
+
+def test_daily_run_skips_recorded_steps(spark, sf001):
+    from varejo import schemas
+    from varejo.jobs.daily import run_daily
+
+    ws = Workspace(spark, "t_daily")
+    fact = ws.table("sales")
+    store.append(tables.sales(spark, sf001), fact)
+    args = dict(
+        fact_table=fact,
+        files=tables.workbook_files(spark, sf001),
+        rows=tables.workbook_rows(spark, sf001),
+        posts=tables.posts(spark, sf001),
+        texts=tables.post_texts(spark, sf001),
+        summary_tables={n: ws.table(t) for n, t in schemas.SUMMARY_TABLES.items()},
+        collected_table=ws.table("twitter"),
+        quarantine_table=ws.table("quarantine"),
+        run_log=ws.table("run_log"),
+        run_id="2019-12-31",
+    )
+    first = rows_of(run_daily(**args))
+    facts = spark.table(fact).count()
+    again = rows_of(run_daily(**args))
+    assert sorted(first, key=repr) == sorted(again, key=repr)
+    assert spark.table(fact).count() == facts
+    assert spark.table(ws.table("twitter")).count() == len(first)
+    lm = spark.table(ws.table(schemas.SUMMARY_TABLES["line_month"]))
+    assert sorted(rows_of(lm), key=repr) == sorted(rows_of(consolidate.units_by_line_month(spark.table(fact), False)), key=repr)

@@ -2,12 +2,16 @@
 posts for the fresh top line.
 
 Each step is retried once on failure, as the scheduler of the original jobs
-did.  The collection reads the line-month snapshot just computed, never an
-older stored one, so it cannot run ahead of the refresh.
+did, and recorded in a run log once it has committed.  The four summaries come
+from one scan of the refreshed fact table, and the collection reads the
+line-month snapshot just computed, never an older stored one, so it cannot run
+ahead of the refresh.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping
 from typing import TypeVar
 
@@ -15,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varejo.jobs import store
-from varejo.jobs.collect import collect_posts
-from varejo.jobs.refresh import refresh_all
 from varejo.operators import consolidate
+from varejo.operators import posts as P
+from varejo.operators import ranking
 from varejo.operators import workbooks as W
 from varejo.schemas import FACT
 
@@ -35,18 +39,6 @@ def with_retry(step: Callable[[], R], retries: int = 1) -> R:
     raise AssertionError("unreachable")
 
 
-def append_workbooks_to_facts(files: DataFrame, rows: DataFrame, fact_table: str, quarantine_table: str) -> None:
-    """Append the typed first-sheet rows of readable workbooks to the fact table.
-
-    Rows take the fact table's shape: the six sale columns, the workbook path as
-    ``source_file`` and the load time; rows with unconvertible cells are
-    quarantined instead.
-    """
-    store.append(W.bad_rows(files, rows), quarantine_table)
-    good = W.good_rows(files, rows).withColumn("loaded_at", F.current_timestamp())
-    store.append(good.select(*[f.name for f in FACT.fields]), fact_table)
-
-
 def run_daily(
     fact_table: str,
     files: DataFrame,
@@ -56,6 +48,8 @@ def run_daily(
     summary_tables: Mapping[str, str],
     collected_table: str,
     quarantine_table: str,
+    run_log: str,
+    run_id: str | None = None,
     year: int = 2019,
     month: int = 12,
     suffix: str = "Loja",
@@ -65,14 +59,44 @@ def run_daily(
     mode: str = "append",
     retries: int = 1,
 ) -> DataFrame:
-    """Ingest, refresh and collect; returns the collected posts of this run."""
+    """Ingest, refresh and collect; returns the collected posts of this run.
+
+    Every write is a step recorded in ``run_log`` under ``run_id`` once it has
+    committed.  A retried step, or the whole run started again with the same
+    ``run_id``, skips the steps already recorded, so appends are not repeated.
+    """
     spark = files.sparkSession
-    with_retry(lambda: append_workbooks_to_facts(files, rows, fact_table, quarantine_table), retries)
-    stacked = with_retry(lambda: refresh_all(spark.table(fact_table), summary_tables, mode), retries)
-    line_month = consolidate.split_summary(stacked, "line_month")
-    return with_retry(
-        lambda: collect_posts(
-            line_month, posts, texts, collected_table, year, month, suffix, separator, lang, limit, mode
+    run_id = run_id or uuid.uuid4().hex
+    done = set()
+    if store.exists(spark, run_log):
+        # One row per finished step of this run: a handful of rows.
+        done = {r.step for r in spark.table(run_log).where(F.col("run_id") == run_id).select("step").collect()}
+
+    def step(name: str, work: Callable[[], None]) -> None:
+        if name in done:
+            return
+        with_retry(work, retries)
+        record = spark.createDataFrame([(run_id, name)], "run_id string, step string")
+        store.append(record.withColumn("finished_at", F.current_timestamp()), run_log)
+        done.add(name)
+
+    ingest_time = F.lit(dt.datetime.now(dt.timezone.utc))
+    step("quarantine", lambda: store.append(W.bad_rows(files, rows), quarantine_table))
+    step(
+        "facts",
+        lambda: store.append(
+            W.good_rows(files, rows).withColumn("loaded_at", ingest_time).select(*[f.name for f in FACT.fields]),
+            fact_table,
         ),
-        retries,
     )
+    stacked = with_retry(lambda: consolidate.all_summaries(spark.table(fact_table)).checkpoint(), retries)
+    for name, table in summary_tables.items():
+        snapshot = consolidate.ordered(consolidate.split_summary(stacked, name), name)
+        step(f"summary:{name}", lambda snapshot=snapshot, table=table: store.write(snapshot, table, mode))
+    line_month = consolidate.split_summary(stacked, "line_month")
+    top = ranking.top_of_month(line_month, year, month, "LINHA")
+    collected = with_retry(
+        lambda: P.collected_rows(top, posts, texts, suffix, separator, lang, limit).checkpoint(), retries
+    )
+    step("collect", lambda: store.write(collected, collected_table, mode))
+    return collected
