@@ -1,8 +1,7 @@
 """The daily run: ingest new workbooks, refresh the four summaries, then collect
 posts for the fresh top line.
 
-Each step is retried once on failure, as the scheduler of the original jobs
-did, and recorded in a run log once it has committed.  The four summaries come
+Each step is retried once on failure and recorded in a run log once it has committed.  The four summaries come
 from one scan of the refreshed fact table, and the collection reads the
 line-month snapshot just computed, never an older stored one, so it cannot run
 ahead of the refresh.

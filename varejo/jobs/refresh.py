@@ -1,6 +1,6 @@
 """Summary refresh: recompute a unit summary over all sales and store the snapshot.
 
-The reference appends a full snapshot every day (``append``); ``overwrite``
+The daily refresh appends a full snapshot every day (``append``); ``overwrite``
 makes the refresh idempotent by replacing the stored table atomically.  The
 snapshot is checkpointed once, so the rows written and the rows returned are the
 same rows and the fact table is scanned once.

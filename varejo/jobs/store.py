@@ -1,7 +1,7 @@
 """Writing tables: append, atomic replace, per-date snapshots and keyed merges.
 
 Tables are Parquet catalog tables.  ``append`` adds rows and keeps everything
-already stored (the reference behaviour of the daily jobs).  ``replace`` writes a
+already stored (how the daily jobs store snapshots).  ``replace`` writes a
 complete new version into its own folder and only then points the table at it,
 so a failed run leaves the previous complete version readable.
 """

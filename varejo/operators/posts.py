@@ -114,9 +114,10 @@ def with_full_text(hits: DataFrame, texts: DataFrame) -> DataFrame:
 def carry_forward_full_text(ranked: DataFrame, texts: DataFrame) -> DataFrame:
     """Full text of each ranked post, or else the nearest earlier post's full text.
 
-    This reproduces the collection loop that kept the last fetched text when a
-    lookup failed: a post without a lookup reuses the full text of the closest
-    lower-ranked post that has one, and gets NULL when none does.  The input is a
+    For collections whose stored texts must line up with earlier runs that
+    kept the last fetched text when a lookup failed: a post without a lookup
+    reuses the full text of the closest lower-ranked post that has one, and gets
+    NULL when none does.  The input is a
     capped top-n, so the single ordered window is bounded by n rows.
     """
     lookup = texts.select("id", "full_text")
