@@ -50,6 +50,9 @@ CASES = [
     (workbook_plans.workbook_header_check, workbook_plans.WORKBOOK_HEADER_CHECK_SQL),
     (workbook_plans.workbook_first_sheet_rows, workbook_plans.WORKBOOK_FIRST_SHEET_ROWS_SQL),
     (workbook_plans.workbook_union_by_name, workbook_plans.WORKBOOK_UNION_BY_NAME_SQL),
+    (sales_plans.line_share_of_month, sales_plans.LINE_SHARE_OF_MONTH_SQL),
+    (sales_plans.history_changes_by_load_month, sales_plans.HISTORY_CHANGES_BY_LOAD_MONTH_SQL),
+    (post_plans.posts_by_month_and_lang, post_plans.POSTS_BY_MONTH_AND_LANG_SQL),
     (tasks.refresh_all_summaries, tasks.REFRESH_ALL_SUMMARIES_SQL),
     (tasks.collect_top_line_posts, post_plans.COLLECT_TOP_LINE_POSTS_SQL),
     (tasks.post_archive_load, tasks.POST_ARCHIVE_LOAD_SQL),
@@ -87,3 +90,16 @@ def test_summary_order(spark, odd, query, sql):
     got = rows_of(query(spark, odd))
     want = [tuple(norm(x) for x in r) for r in duck(odd).execute(sql).fetchall()]
     assert got == want
+
+
+def test_load_months_are_utc_in_any_session_zone(spark, odd):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        got = Counter(rows_of(sales_plans.history_changes_by_load_month(spark, odd)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = Counter(
+        tuple(norm(x) for x in r) for r in duck(odd).execute(sales_plans.HISTORY_CHANGES_BY_LOAD_MONTH_SQL).fetchall()
+    )
+    assert got == want

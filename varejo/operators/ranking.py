@@ -63,3 +63,22 @@ def month_over_month(summary: DataFrame, key: str = "LINHA") -> DataFrame:
         .withColumn("change", F.col("QTD_VENDA") - F.col("previous"))
         .select(key, "ANO", "MES", "QTD_VENDA", "previous", "change")
     )
+
+
+def share_of_group(summary: DataFrame, group: list[str], key: str) -> DataFrame:
+    """Each row's total beside its group's total (``month_total``) and its ``share``.
+
+    Rows with a NULL key or group column are left out; the share is NULL when the
+    group's total is NULL or zero.
+    """
+    rows = summary.where(F.col(key).isNotNull())
+    for g in group:
+        rows = rows.where(F.col(g).isNotNull())
+    total = F.sum("QTD_VENDA").over(Window.partitionBy(*group))
+    return rows.select(
+        key,
+        *group,
+        "QTD_VENDA",
+        total.alias("month_total"),
+        F.when(total != 0, F.col("QTD_VENDA") / total).alias("share"),
+    )

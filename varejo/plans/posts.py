@@ -270,3 +270,17 @@ SELECT p.u.name AS user_name, p.u.location AS user_location, p.u.verified AS use
        p.created_at AS date, coalesce(t.full_text, p.text) AS text, p.source
 FROM r JOIN p ON r.id = p.id LEFT JOIN post_texts t ON t.id = r.id
 """
+
+
+def posts_by_month_and_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posts per creation month and language (NULL language included)."""
+    posts = tables.posts(spark, tables_dir).select("id", "created_at", "lang").dropDuplicates(["id"])
+    return posts.groupBy(
+        year_of("created_at").alias("ANO"), month_of("created_at").alias("MES"), "lang"
+    ).agg(F.count(F.lit(1)).alias("posts"))
+
+
+POSTS_BY_MONTH_AND_LANG_SQL = """
+SELECT CAST(year(created_at) AS INTEGER) AS ANO, CAST(month(created_at) AS INTEGER) AS MES, lang, count(*) AS posts
+FROM (SELECT DISTINCT id, created_at, lang FROM posts) GROUP BY 1, 2, 3
+"""

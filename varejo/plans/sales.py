@@ -287,3 +287,34 @@ SELECT MARCA, LINHA, DATA_VENDA, QTD_VENDA, source_file, loaded_at,
        CAST(floor((epoch_us(loaded_at) - close_us) / 86400000000) AS INTEGER) AS days_late
 FROM v WHERE epoch_us(loaded_at) >= close_us + 45 * CAST(86400000000 AS BIGINT)
 """
+
+
+def line_share_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line's units beside the month's units and its share of them.
+
+    Months and lines with NULL keys are left out; ``share`` is NULL when the
+    month's total is NULL or zero.  The window runs over one month's lines.
+    """
+    summary = consolidate.units_by_line_month(tables.sales(spark, tables_dir), sort=False)
+    return ranking.share_of_group(summary, ["ANO", "MES"], "LINHA")
+
+
+LINE_SHARE_OF_MONTH_SQL = f"""
+SELECT LINHA, ANO, MES, QTD_VENDA, CAST(sum(QTD_VENDA) OVER (PARTITION BY ANO, MES) AS BIGINT) AS month_total,
+       CASE WHEN sum(QTD_VENDA) OVER (PARTITION BY ANO, MES) <> 0
+            THEN QTD_VENDA / sum(QTD_VENDA) OVER (PARTITION BY ANO, MES) END AS share
+FROM ({_DUCK_LINE_MONTH}) WHERE LINHA IS NOT NULL AND ANO IS NOT NULL AND MES IS NOT NULL
+"""
+
+
+def history_changes_by_load_month(spark: SparkSession, tables_dir: str, days: int = 45) -> DataFrame:
+    """Per load month (UTC), the late rows it added to closed months and their units."""
+    return quality.history_changes(tables.sales(spark, tables_dir), days)
+
+
+HISTORY_CHANGES_BY_LOAD_MONTH_SQL = f"""
+SELECT CAST(year(loaded_at) AS INTEGER) AS load_year, CAST(month(loaded_at) AS INTEGER) AS load_month,
+       count(*) AS late_rows, CAST(sum(QTD_VENDA) AS BIGINT) AS late_units,
+       count(DISTINCT strftime(DATA_VENDA, '%Y-%m')) AS months_changed
+FROM ({SALES_LATE_ROWS_SQL}) GROUP BY 1, 2
+"""
