@@ -129,12 +129,21 @@ def post_archive_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.load_post_archive(spark, tables.table_path(tables_dir, "posts"), ws.table("posts"))
 
 
-def fact_table_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create a namespace and the five typed empty tables, and describe them."""
+def fact_table_lifecycle(spark: SparkSession, tables_dir: str, drop: str | None = None) -> DataFrame:
+    """Create a namespace and the five typed empty tables, describe them, drop one on request.
+
+    The fact table ``sales`` takes the names and types of the first six columns
+    of the given ``vendas``.  The description is taken before ``drop`` is applied.
+    """
     ws = Workspace(spark, "lifecycle")
+    namespace = f"{ws.database}_retail"
+    lifecycle.create_namespace(spark, namespace, ws.path("retail"))
     fact = tables.sales(spark, tables_dir).schema
-    created = lifecycle.create_tables(spark, f"`{ws.database}`", fact)
-    return lifecycle.describe(spark, created)
+    created = lifecycle.create_tables(spark, f"`{namespace}`", fact)
+    description = lifecycle.describe(spark, created)
+    if drop is not None:
+        lifecycle.drop_table(spark, f"`{namespace}`.`{drop}`")
+    return description
 
 
 REFRESH_ALL_SUMMARIES_SQL = """
