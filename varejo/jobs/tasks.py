@@ -157,3 +157,30 @@ UNION ALL SELECT 'line_month', NULL, LINHA, ANO, MES, CAST(sum(QTD_VENDA) AS BIG
 """
 
 POST_ARCHIVE_LOAD_SQL = 'SELECT id, created_at, lang, text, source, "user", entities FROM posts'
+
+
+# The five tables as declared: names, column order, types, all nullable.
+FACT_TABLE_LIFECYCLE_SQL = """
+SELECT table_name, CAST(position AS INTEGER) AS position, column_name, data_type, nullable FROM (VALUES
+    ('sales', 1, 'ID_MARCA', 'bigint', true),
+    ('sales', 2, 'MARCA', 'string', true),
+    ('sales', 3, 'ID_LINHA', 'bigint', true),
+    ('sales', 4, 'LINHA', 'string', true),
+    ('sales', 5, 'DATA_VENDA', 'timestamp_ntz', true),
+    ('sales', 6, 'QTD_VENDA', 'bigint', true),
+    ('sales_consolidated_year_month', 1, 'ANO', 'int', true),
+    ('sales_consolidated_year_month', 2, 'MES', 'int', true),
+    ('sales_consolidated_year_month', 3, 'QTD_VENDA', 'bigint', true),
+    ('sales_consolidated_marca_linha', 1, 'MARCA', 'string', true),
+    ('sales_consolidated_marca_linha', 2, 'LINHA', 'string', true),
+    ('sales_consolidated_marca_linha', 3, 'QTD_VENDA', 'bigint', true),
+    ('sales_consolidated_marca_ano_mes', 1, 'MARCA', 'string', true),
+    ('sales_consolidated_marca_ano_mes', 2, 'ANO', 'int', true),
+    ('sales_consolidated_marca_ano_mes', 3, 'MES', 'int', true),
+    ('sales_consolidated_marca_ano_mes', 4, 'QTD_VENDA', 'bigint', true),
+    ('sales_consolidated_linha_ano_mes', 1, 'LINHA', 'string', true),
+    ('sales_consolidated_linha_ano_mes', 2, 'ANO', 'int', true),
+    ('sales_consolidated_linha_ano_mes', 3, 'MES', 'int', true),
+    ('sales_consolidated_linha_ano_mes', 4, 'QTD_VENDA', 'bigint', true)
+) AS t(table_name, position, column_name, data_type, nullable)
+"""
