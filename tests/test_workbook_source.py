@@ -59,3 +59,22 @@ def test_listing_and_cells(spark, tmp_path):
     }
     bad = [(r.source_row, r.bad_columns) for r in W.bad_rows(listing, rows).collect()]
     assert bad == [(3, ["QTD_VENDA"])]
+
+
+def test_streaming_folder_ingest_picks_up_new_files_once(spark, tmp_path):
+    from tests.conftest import rows_of
+    from varejo.jobs.workspace import Workspace
+    from varejo.streaming import workbooks as streams
+
+    folder = make_folder(str(tmp_path))
+    ws = Workspace(spark, "t_folder_stream")
+    args = (spark, folder, ws.table("facts"), ws.table("quarantine"), ws.table("rejected"), ws.path("checkpoint"))
+    streams.ingest_folder(*args)
+    write_workbook(os.path.join(folder, "d.xlsx"), [("Vendas", [HEADER, [3, "GAMA", 1, "X", "2019-12-06 00:00:00", 4]])])
+    streams.ingest_folder(*args)
+    streams.ingest_folder(*args)
+    got = sorted((r.MARCA, r.QTD_VENDA) for r in spark.table(ws.table("facts")).collect())
+    assert got == [("ALFA", 10), ("Céu Anil", 3), ("GAMA", 4)]
+    assert [r.QTD_VENDA for r in spark.table(ws.table("quarantine")).collect()] == ["2.5"]
+    assert sorted(r.name for r in spark.table(ws.table("rejected")).collect()) == ["c.xlsx"]
+    assert len(rows_of(spark.table(ws.table("facts")))) == 3

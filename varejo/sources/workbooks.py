@@ -143,17 +143,21 @@ def _decode_meta(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"path": batch["path"], "sheets": sheets, "header": headers})
 
 
+# Schema of Spark's binaryFile source, for streaming reads of a landing folder.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def _scan(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
 
 
-def read_listing(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """The folder listing: path, name, size, modification time, first bytes, sheets, header.
+def listing_of(files: DataFrame) -> DataFrame:
+    """The listing of binaryFile rows: name, size, time, first bytes, sheets and header.
 
     Sheets and header are decoded only for names ending in ``.xlsx`` whose bytes
     are a zip archive; other entries get NULL.
     """
-    files = _scan(spark, folder, recursive).select(
+    entries = files.select(
         "path",
         F.element_at(F.split("path", "/"), -1).alias("name"),
         F.col("length").alias("size_bytes"),
@@ -162,20 +166,30 @@ def read_listing(spark: SparkSession, folder: str, recursive: bool = False) -> D
         F.substring("content", 1, 4).alias("magic"),
         "content",
     )
-    readable = files.where(entry_kind() == "workbook").select("path", "content")
+    readable = entries.where(entry_kind() == "workbook").select("path", "content")
     meta = readable.mapInPandas(_decode_meta, "path string, sheets array<string>, header array<string>")
-    return files.drop("content").join(meta, "path", "left").select(*[f.name for f in schemas.WORKBOOK_FILE.fields])
+    return entries.drop("content").join(meta, "path", "left").select(*[f.name for f in schemas.WORKBOOK_FILE.fields])
 
 
-def read_cells(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """Cell text of every data row of every sheet of the readable workbooks.
+def cells_of(files: DataFrame) -> DataFrame:
+    """Cell text of every data row of every sheet of the readable workbooks among binaryFile rows.
 
     Columns are matched to the fact columns by header name (case and surrounding
     spaces ignored); a fact column missing from a sheet's header is NULL.
     """
-    files = _scan(spark, folder, recursive).select(
+    entries = files.select(
         "path", F.element_at(F.split("path", "/"), -1).alias("name"), F.lit(False).alias("is_dir"),
         F.substring("content", 1, 4).alias("magic"), "content",
     )
-    readable = files.where(entry_kind() == "workbook").select("path", "content")
+    readable = entries.where(entry_kind() == "workbook").select("path", "content")
     return readable.mapInPandas(_decode_batches, schemas.WORKBOOK_ROW)
+
+
+def read_listing(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The listing of a landing folder (see :func:`listing_of`)."""
+    return listing_of(_scan(spark, folder, recursive))
+
+
+def read_cells(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The cell text of a landing folder's readable workbooks (see :func:`cells_of`)."""
+    return cells_of(_scan(spark, folder, recursive))

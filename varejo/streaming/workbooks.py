@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from varejo.jobs import store
 from varejo.operators import workbooks as W
 from varejo.schemas import WORKBOOK_FILE
+from varejo.sources import workbooks as workbook_source
 from varejo.streaming.sinks import run_available
 
 
@@ -43,3 +44,40 @@ def ingest(
 
     writer = new_files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     return run_available(writer)
+
+
+def ingest_folder(
+    spark: SparkSession,
+    folder: str,
+    fact_table: str,
+    quarantine_table: str,
+    rejected_table: str,
+    checkpoint: str,
+    files_per_batch: int = 16,
+) -> StreamingQuery:
+    """Stream workbook files straight from a landing folder into the fact table.
+
+    New files are picked up by the ``binaryFile`` stream source (its checkpoint
+    remembers which files were read); each micro-batch is decoded on the
+    executors and written like :func:`ingest`: typed rows to the fact table,
+    rows with bad cells to quarantine, unreadable workbooks to the rejected
+    list, each as the batch's own partition, so a replayed batch replaces itself.
+    """
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema(workbook_source.BINARY_FILE)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(folder)
+    )
+
+    def load(files: DataFrame, batch_id: int) -> None:
+        pinned = files.checkpoint()
+        listing = workbook_source.listing_of(pinned)
+        cells = workbook_source.cells_of(pinned)
+        tag = F.lit(f"{batch_id:012d}").alias("load_batch")
+        store.replace_partitions(W.good_rows(listing, cells).select("*", tag), fact_table, "load_batch")
+        store.replace_partitions(W.bad_rows(listing, cells).select("*", tag), quarantine_table, "load_batch")
+        store.replace_partitions(W.rejected_workbooks(listing).select("*", tag), rejected_table, "load_batch")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
+    return run_available(writer)
