@@ -168,3 +168,10 @@ def test_daily_run_skips_recorded_steps(spark, sf001):
     assert spark.table(ws.table("twitter")).count() == len(first)
     lm = spark.table(ws.table(schemas.SUMMARY_TABLES["line_month"]))
     assert sorted(rows_of(lm), key=repr) == sorted(rows_of(consolidate.units_by_line_month(spark.table(fact), False)), key=repr)
+
+
+def test_refresh_returns_the_snapshot_in_order(spark):
+    ws = Workspace(spark, "t_order")
+    sales = fixtures.sales(spark)
+    got = rows_of(refresh.refresh_summary(sales, "brand_line", ws.table("bl"), "append"))
+    assert got == rows_of(consolidate.units_by_brand_line(sales))

@@ -90,7 +90,7 @@ def run_daily(
     )
     stacked = with_retry(lambda: consolidate.all_summaries(spark.table(fact_table)).checkpoint(), retries)
     for name, table in summary_tables.items():
-        snapshot = consolidate.ordered(consolidate.split_summary(stacked, name), name)
+        snapshot = consolidate.split_summary(stacked, name)
         step(f"summary:{name}", lambda snapshot=snapshot, table=table: store.write(snapshot, table, mode))
     line_month = consolidate.split_summary(stacked, "line_month")
     top = ranking.top_of_month(line_month, year, month, "LINHA")

@@ -18,10 +18,14 @@ from varejo.operators import consolidate
 
 
 def refresh_summary(sales: DataFrame, name: str, table: str, mode: str = "append") -> DataFrame:
-    """Recompute one summary (year_month, brand_line, brand_month or line_month) and store it."""
-    snapshot = consolidate.summary(sales, name).checkpoint()
+    """Recompute one summary (year_month, brand_line, brand_month or line_month) and store it.
+
+    Returns the stored snapshot in the summary's order.  The table itself is
+    written unsorted: a Parquet table keeps no row order for its readers.
+    """
+    snapshot = consolidate.summary(sales, name, sort=False).checkpoint()
     store.write(snapshot, table, mode)
-    return snapshot
+    return consolidate.ordered(snapshot, name)
 
 
 def refresh_all(sales: DataFrame, tables: Mapping[str, str], mode: str = "append") -> DataFrame:
@@ -31,8 +35,7 @@ def refresh_all(sales: DataFrame, tables: Mapping[str, str], mode: str = "append
     """
     stacked = consolidate.all_summaries(sales).checkpoint()
     for name, table in tables.items():
-        rows = consolidate.ordered(consolidate.split_summary(stacked, name), name)
-        store.write(rows, table, mode)
+        store.write(consolidate.split_summary(stacked, name), table, mode)
     return stacked
 
 
