@@ -73,3 +73,14 @@ def test_all_summaries_scan_the_facts_once(spark, sf001):
 def test_collection_broadcasts_the_one_row_term(spark, sf001):
     rows = tasks.collect_top_line_posts(spark, sf001)
     assert len(rows_of(rows)) <= 50
+
+
+def test_newest_posts_are_a_top_k_over_a_broadcast_term(spark, sf001):
+    text = formatted(post_plans.post_search_newest(spark, sf001))
+    assert "TakeOrderedAndProject" in text
+    assert "BroadcastNestedLoopJoin LeftSemi BuildRight" in text
+
+
+def test_many_term_search_broadcasts_the_terms(spark, sf001):
+    text = formatted(post_plans.line_mentions_all_lines(spark, sf001))
+    assert "BroadcastHashJoin Inner BuildRight" in text
