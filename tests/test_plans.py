@@ -84,3 +84,8 @@ def test_newest_posts_are_a_top_k_over_a_broadcast_term(spark, sf001):
 def test_many_term_search_broadcasts_the_terms(spark, sf001):
     text = formatted(post_plans.line_mentions_all_lines(spark, sf001))
     assert "BroadcastHashJoin Inner BuildRight" in text
+
+
+def test_top_line_of_month_reads_only_the_month(spark, sf001):
+    text = formatted(sales_plans.top_line_of_month(spark, sf001))
+    assert "GreaterThanOrEqual(DATA_VENDA,2019-12-01T00:00)" in text

@@ -173,7 +173,8 @@ WHERE EXISTS (SELECT 1 FROM posts q WHERE year(q.created_at) = s.ANO AND month(q
 
 
 def _top_line(spark: SparkSession, tables_dir: str, year: int, month: int) -> DataFrame:
-    summary = consolidate.units_by_line_month(tables.sales(spark, tables_dir), sort=False)
+    month_sales = consolidate.month_rows(tables.sales(spark, tables_dir), year, month)
+    summary = consolidate.units_by_line_month(month_sales, sort=False)
     return ranking.top_of_month(summary, year, month, "LINHA")
 
 

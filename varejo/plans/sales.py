@@ -157,8 +157,14 @@ WHERE QTD_VENDA > 2147483647 OR QTD_VENDA < -2147483648
 def top_line_of_month(
     spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
-    """The best-selling line of one month, from the line-month summary."""
-    summary = consolidate.units_by_line_month(tables.sales(spark, tables_dir), sort=False)
+    """The best-selling line of one month, from the line-month summary.
+
+    Only the month's rows are summarised: the sale-time range reaches the Parquet
+    scan, which skips row groups (and partitions, for a table partitioned by
+    month) outside it.
+    """
+    month_sales = consolidate.month_rows(tables.sales(spark, tables_dir), year, month)
+    summary = consolidate.units_by_line_month(month_sales, sort=False)
     return ranking.top_of_month(summary, year, month, "LINHA")
 
 
