@@ -127,3 +127,36 @@ def test_forecast_matches_direct_computation(spark):
     assert got["X"].method == "seasonal_growth"
     assert math.isclose(got["X"].forecast, 15 * 65 / 60)
     assert got["Y"].method == "last_month" and got["Y"].forecast == 9
+
+
+def test_identity_on_odd_tables_matches_union_find(spark, odd):
+    sales = tables.sales(spark, odd)
+    got = {r.MARCA: r.brand_key for r in identity.resolve(sales).collect()}
+    pairs = sales.select("ID_MARCA", "MARCA").distinct().collect()
+    parent: dict = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for i, m in pairs:
+        if m is not None:
+            find(("n", _fold(m)))
+        if i is not None:
+            find(("i", i))
+        if i is not None and m is not None:
+            a, b = find(("i", i)), find(("n", _fold(m)))
+            if a != b:
+                parent[a] = b
+    ids = defaultdict(list)
+    for node in list(parent):
+        if node[0] == "i":
+            ids[find(node)].append(node[1])
+    want = {}
+    for _, m in pairs:
+        if m is not None:
+            members = ids[find(("n", _fold(m)))]
+            want[m] = min(members) if members else None
+    assert got == want
