@@ -175,3 +175,14 @@ def test_refresh_returns_the_snapshot_in_order(spark):
     sales = fixtures.sales(spark)
     got = rows_of(refresh.refresh_summary(sales, "brand_line", ws.table("bl"), "append"))
     assert got == rows_of(consolidate.units_by_brand_line(sales))
+
+
+def test_overwrite_after_append_keeps_one_copy(spark):
+    ws = Workspace(spark, "t_mixed")
+    sales = fixtures.sales(spark)
+    refresh.refresh_summary(sales, "year_month", ws.table("ym"), "append")
+    refresh.refresh_summary(sales, "year_month", ws.table("ym"), "append")
+    refresh.refresh_summary(sales, "year_month", ws.table("ym"), "overwrite")
+    assert sorted(rows_of(spark.table(ws.table("ym"))), key=repr) == sorted(
+        rows_of(consolidate.units_by_month(sales, False)), key=repr
+    )

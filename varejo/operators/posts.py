@@ -170,6 +170,16 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
     return post_hashtag_pairs(posts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def top_line_matches(top_line: DataFrame, posts: DataFrame, suffix: str, separator: str, lang: str) -> DataFrame:
+    """Posts in ``lang`` matching the search term of a top line (repeats not removed).
+
+    ``top_line`` has at most one row (it is a top-1), so broadcasting its term to
+    the post scan is bounded; the semi-join tests each post once.
+    """
+    term = F.broadcast(top_line.select(search_term("LINHA", suffix, separator).alias("term")).limit(1))
+    return in_language(posts, lang).join(term, contains_all_words(words("text"), words("term")), "left_semi")
+
+
 def collected_rows(
     top_line: DataFrame,
     posts: DataFrame,
@@ -181,13 +191,11 @@ def collected_rows(
 ) -> DataFrame:
     """The post collection: newest matching posts of the top line, full text, flat.
 
-    ``top_line`` has at most one row (it is a top-1), so broadcasting its term to
-    the post scan is bounded.  Posts are matched, de-duplicated by id, capped at
+    Posts are matched, de-duplicated by id, capped at
     the ``limit`` newest, given their full text (or their own text when the lookup
     has none) and flattened to the six stored columns.
     """
-    term = F.broadcast(top_line.select(search_term("LINHA", suffix, separator).alias("term")).limit(1))
-    hits = in_language(posts, lang).join(term, contains_all_words(words("text"), words("term")), "left_semi")
+    hits = top_line_matches(top_line, posts, suffix, separator, lang)
     # Flatten before removing copies, so the de-duplication aggregates flat
     # columns with a hash aggregate instead of sorting nested structs.
     flat = flatten(hits, keep_id=True).withColumnRenamed("date", "created_at").dropDuplicates(["id"])

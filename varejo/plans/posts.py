@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varejo.functions.calendar import month_of, year_of
-from varejo.functions.text import contains_all_words, search_term, words
 from varejo.operators import consolidate, posts as P, ranking
 from varejo.operators.joins import small_side
 from varejo.plans.sales import (
@@ -190,9 +189,7 @@ def post_search_newest(
 ) -> DataFrame:
     """The ``n`` newest posts matching the search term of the month's top line."""
     top = _top_line(spark, tables_dir, year, month)
-    term = F.broadcast(top.select(search_term("LINHA", suffix, separator).alias("term")).limit(1))
-    posts = P.in_language(tables.posts(spark, tables_dir), lang)
-    hits = posts.join(term, contains_all_words(words("text"), words("term")), "left_semi")
+    hits = P.top_line_matches(top, tables.posts(spark, tables_dir), suffix, separator, lang)
     matches = hits.select("id", "created_at").dropDuplicates(["id"])
     return P.newest(matches, n).select("rank", "id", "created_at")
 
