@@ -42,16 +42,19 @@ def test_row_dedup_passes_each_distinct_row_once(spark):
     landing = ws.path("landing")
     sales.coalesce(1).write.parquet(f"{landing}/piece-1")
     sale_streams.distinct_rows(
-        sale_streams.read_sales_stream(spark, f"{landing}/*"), ws.path("clean"), ws.path("checkpoint")
+        sale_streams.read_sales_stream(spark, f"{landing}/*"), ws.table("clean"), ws.path("checkpoint")
     )
-    # A row differing only in load time is kept.
+    # A row differing only in load time is kept; a copy arriving later is not.
     reloaded = sales.limit(1).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 HOUR"))
-    reloaded.coalesce(1).write.parquet(f"{landing}/piece-2")
+    reloaded.unionByName(sales.limit(1)).coalesce(1).write.parquet(f"{landing}/piece-2")
     sale_streams.distinct_rows(
-        sale_streams.read_sales_stream(spark, f"{landing}/*"), ws.path("clean"), ws.path("checkpoint")
+        sale_streams.read_sales_stream(spark, f"{landing}/*"), ws.table("clean"), ws.path("checkpoint")
     )
-    got = spark.read.parquet(ws.path("clean"))
+    got = spark.table(ws.table("clean"))
     assert got.count() == 9  # eight distinct golden rows plus the reloaded one
+    # Replaying a batch adds nothing.
+    sale_streams.append_new_distinct_rows(sales, ws.table("clean"))
+    assert got.count() == 9
 
 
 def test_daily_units_drop_rows_behind_the_watermark(spark):
@@ -85,9 +88,9 @@ def test_post_search_stream_emits_each_id_once(spark):
     for _ in range(2):
         post_streams.search(
             post_streams.read_post_stream(spark, f"{landing}/*", files_per_batch=1),
-            "CABELOSLoja", "pt", ws.path("matches"), ws.path("checkpoint"),
+            "CABELOSLoja", "pt", ws.table("matches"), ws.path("checkpoint"),
         )
-    assert sorted(r.id for r in spark.read.parquet(ws.path("matches")).collect()) == [4, 5]
+    assert sorted(r.id for r in spark.table(ws.table("matches")).collect()) == [4, 5]
 
 
 def test_hashtag_count_stream(spark):

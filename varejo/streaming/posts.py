@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from varejo.jobs import store
 from varejo.operators import posts as P
 from varejo.schemas import ARCHIVED_POST
 from varejo.streaming.sinks import run_available, upsert_by_key
@@ -25,14 +26,25 @@ def once_per_id(posts: DataFrame, delay: str) -> DataFrame:
     return posts.withWatermark("fetched_at", delay).dropDuplicatesWithinWatermark(["id"])
 
 
-def search(posts: DataFrame, term: str, lang: str, path: str, checkpoint: str, delay: str = "7 days") -> StreamingQuery:
-    """Append each newly arriving matching post, once per id, to a file sink."""
-    hits = once_per_id(P.search(posts, term, lang), delay).select("id", "created_at", "text")
+def append_new_matches(batch: DataFrame, term: str, lang: str, table: str) -> None:
+    """Append the batch's matching posts whose id the table does not hold yet.
+
+    Copies of a post are combined on the map side (``dropDuplicates`` by id)
+    before the shuffle; the anti-join against the stored matches makes the
+    append exact across batches and idempotent when a batch is replayed.
+    """
+    spark = batch.sparkSession
+    hits = P.search(batch, term, lang).select("id", "created_at", "text").dropDuplicates(["id"])
+    if store.exists(spark, table):
+        hits = hits.join(spark.table(table).select("id"), "id", "left_anti")
+    store.append(hits, table)
+
+
+def search(posts: DataFrame, term: str, lang: str, table: str, checkpoint: str) -> StreamingQuery:
+    """Append each newly arriving matching post, once per id, to ``table``."""
     writer = (
-        hits.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        posts.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _id: append_new_matches(batch, term, lang, table))
     )
     return run_available(writer)
 
@@ -42,7 +54,9 @@ def hashtag_counts(posts: DataFrame, table: str, checkpoint: str, delay: str = "
 
     A post counts once per distinct lower-cased hashtag and a repeated post id
     once; the counts live in checkpointed state and each micro-batch writes the
-    changed counts to ``table``.
+    changed counts to ``table``.  The id de-duplication is Spark's stateful
+    operator, which routes all copies of an id within a micro-batch to one task:
+    the cost of a hot id is bounded by the micro-batch size.
     """
     tags = F.array_distinct(F.transform(P.hashtag_texts(), lambda t: F.lower(t)))
     per_post = once_per_id(posts, delay).select("id", F.explode(tags).alias("hashtag"))
