@@ -78,3 +78,18 @@ def test_streaming_folder_ingest_picks_up_new_files_once(spark, tmp_path):
     assert [r.QTD_VENDA for r in spark.table(ws.table("quarantine")).collect()] == ["2.5"]
     assert sorted(r.name for r in spark.table(ws.table("rejected")).collect()) == ["c.xlsx"]
     assert len(rows_of(spark.table(ws.table("facts")))) == 3
+
+
+def test_undecodable_workbook_fails_naming_its_path(spark, tmp_path):
+    import zipfile
+
+    import pytest
+
+    folder = tmp_path / "bad"
+    folder.mkdir()
+    # A zip archive that is not a workbook: made up for the test.
+    with zipfile.ZipFile(folder / "broken.xlsx", "w") as z:
+        z.writestr("hello.txt", "not a workbook")
+    with pytest.raises(Exception) as err:
+        source.read_cells(spark, str(folder)).collect()
+    assert "broken.xlsx" in str(err.value)

@@ -107,7 +107,10 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
-            _, rows = decode_workbook(bytes(content))
+            try:
+                _, rows = decode_workbook(bytes(content))
+            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError) as err:
+                raise ValueError(f"cannot read workbook {path}: {err}") from err
             headers: dict[str, dict[str, int]] = {}
             for sheet, num, cells in rows:
                 if sheet not in headers:
