@@ -22,6 +22,9 @@ DEFAULTS = {
     # Scan splits of 256 MiB keep task counts manageable on large tables.
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.parquet.filterPushdown": "true",
+    # Arrow batches to Python tasks (the workbook decoder carries whole files per
+    # row) are cut by size as well as by row count.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "256m",
 }
 
 

@@ -9,8 +9,9 @@ real folders and landed tables alike.
 Notes on the scan: the folder's own files are read (``recursive=True`` reads
 sub-folders too); Spark's file sources skip names starting with ``_`` or ``.``
 and list no folder entries; ``~$`` lock files are listed.  One
-workbook is decoded by one task, so keep Arrow batches small
-(``spark.sql.execution.arrow.maxRecordsPerBatch``) when workbooks are large.
+workbook is decoded by one task and each row carries a whole file, so cap the
+Arrow batches handed to Python by size (``spark.sql.execution.arrow.maxBytesPerBatch``,
+set by :func:`varejo.session.build_session`).
 """
 
 from __future__ import annotations
