@@ -82,10 +82,10 @@ def test_post_merge_is_idempotent(spark):
     later = second.withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY")).withColumn(
         "text", F.concat(F.col("text"), F.lit(" (editado)"))
     )
-    merge.merge_posts(first, ws.table("posts"), buckets=4)
-    merge.merge_posts(later, ws.table("posts"), buckets=4)
-    merge.merge_posts(later, ws.table("posts"), buckets=4)
-    merge.merge_posts(first, ws.table("posts"), buckets=4)
+    merge.merge_posts(first, ws.table("posts"))
+    merge.merge_posts(later, ws.table("posts"))
+    merge.merge_posts(later, ws.table("posts"))
+    merge.merge_posts(first, ws.table("posts"))
     got = {r.id: r.text for r in spark.table(ws.table("posts")).collect()}
     assert len(got) == 5
     assert got[3].endswith("(editado)") and not got[1].endswith("(editado)")

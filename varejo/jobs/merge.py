@@ -12,31 +12,31 @@ from pyspark.sql import functions as F
 from varejo.jobs import store
 from varejo.operators import consolidate
 
-POST_BUCKETS = 64
-
-
-def merge_posts(batch: DataFrame, table: str, buckets: int = POST_BUCKETS) -> None:
+def merge_posts(batch: DataFrame, table: str) -> None:
     """Merge a batch of archived posts into a post table keyed by id.
 
     A new id is inserted; a known id is replaced when the arriving row was fetched
-    later.  The table is partitioned into ``buckets`` by a hash of the id, and only
-    the buckets the batch touches are read, merged and rewritten (dynamic partition
-    overwrite), so a batch costs in proportion to its buckets, not to the archive.
-    The merged buckets are checkpointed before they are written back, because a
-    table cannot be overwritten while the same plan still reads it.
+    later.  The table is partitioned by creation month (copies of a post share
+    it, and ids grow with creation time), so a batch of mostly new posts touches
+    only recent months: only the partitions the batch touches are read, merged
+    and rewritten (dynamic partition overwrite), and a batch costs in proportion
+    to those months, not to the whole archive.  The merged partitions are
+    checkpointed before they are written back, because a table cannot be
+    overwritten while the same plan still reads it.
     """
     spark = batch.sparkSession
     cols = batch.columns
-    keyed = batch.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    month = F.date_format(F.col("created_at"), "yyyy-MM")
+    keyed = batch.withColumn("created_month", month)
     if store.exists(spark, table):
-        touched = keyed.select("bucket").distinct()
-        stored = spark.table(table).join(touched, "bucket", "left_semi")
-        keyed = stored.select(*cols, "bucket").unionByName(keyed.select(*cols, "bucket"))
+        touched = keyed.select("created_month").distinct()
+        stored = spark.table(table).join(touched, "created_month", "left_semi")
+        keyed = stored.select(*cols, "created_month").unionByName(keyed.select(*cols, "created_month"))
     latest = keyed.groupBy("id").agg(
-        F.max_by(F.struct(*[c for c in cols if c != "id"], "bucket"), "fetched_at").alias("_row")
+        F.max_by(F.struct(*[c for c in cols if c != "id"], "created_month"), "fetched_at").alias("_row")
     )
-    merged = latest.select("id", "_row.*").select(*cols, "bucket").checkpoint()
-    store.replace_partitions(merged, table, "bucket")
+    merged = latest.select("id", "_row.*").select(*cols, "created_month").checkpoint()
+    store.replace_partitions(merged, table, "created_month")
 
 
 def merge_line_month_totals(new_rows: DataFrame, table: str) -> DataFrame:
