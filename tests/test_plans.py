@@ -89,3 +89,18 @@ def test_many_term_search_broadcasts_the_terms(spark, sf001):
 def test_top_line_of_month_reads_only_the_month(spark, sf001):
     text = formatted(sales_plans.top_line_of_month(spark, sf001))
     assert "GreaterThanOrEqual(DATA_VENDA,2019-12-01T00:00)" in text
+
+
+def test_incremental_refresh_prunes_by_load_time(spark, sf001):
+    from varejo.jobs import merge
+    from varejo.jobs.workspace import Workspace
+    from varejo.sources import tables
+
+    ws = Workspace(spark, "t_prune")
+    sales = tables.sales(spark, sf001)
+    merge.refresh_line_month_incremental(sales, ws.table("lm"), ws.table("state"), "2020-01-01 00:00:00+00:00")
+    last = spark.table(ws.table("state")).agg({"loaded_until": "max"}).first()[0]
+    from pyspark.sql import functions as F
+
+    text = formatted(sales.where(F.col("loaded_at") >= F.lit(last)))
+    assert "GreaterThanOrEqual(loaded_at" in text

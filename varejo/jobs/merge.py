@@ -81,8 +81,10 @@ def refresh_line_month_incremental(sales: DataFrame, table: str, state_table: st
     bound = F.lit(until).cast("timestamp")
     new_rows = sales.where(F.col("loaded_at") < bound)
     if store.exists(spark, state_table):
-        last = spark.table(state_table).agg(F.max("loaded_until")).scalar()
-        new_rows = new_rows.where(F.col("loaded_at") >= last)
+        # One value: the bound of the previous run, as a literal the scan can prune on.
+        last = spark.table(state_table).agg(F.max("loaded_until")).first()[0]
+        if last is not None:
+            new_rows = new_rows.where(F.col("loaded_at") >= F.lit(last))
     merged = merge_line_month_totals(new_rows, table)
     state = spark.range(1).select(bound.alias("loaded_until"), F.current_timestamp().alias("run_at"))
     store.append(state, state_table)
