@@ -40,3 +40,30 @@ def test_summaries_agree(spark, rows):
     ym = {(r.ANO, r.MES): r.QTD_VENDA for r in consolidate.units_by_month(df, False).collect()}
     lm = consolidate.units_by_line_month(df, False).groupBy("ANO", "MES").agg(F.sum("QTD_VENDA").alias("q"))
     assert {(r.ANO, r.MES): r.q for r in lm.collect()} == ym
+
+
+# Pieces of post text: words in several cases and accents, glued store words,
+# underscores, digits, punctuation, emoji and decomposed accents.
+PIECES = ["Cabelos", "CABELOS", "cabelos", "Loja", "CabelosLoja", "#CabelosLoja", "cabelos_loja", "meuscabelosloja",
+          "Loção", "Loção", "2019", "!", " ", "  ", "-", "\U0001F600", "@CabelosLoja", "é", "É"]
+
+
+def _words(text: str) -> list[str]:
+    import regex
+
+    return [w for w in regex.split(r"[^\p{L}\p{N}_]+", text.lower()) if w]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    texts=st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=1, max_size=20),
+    term=st.lists(st.sampled_from(PIECES), max_size=4).map("".join),
+)
+def test_word_rule_matches_brute_force(spark, texts, term):
+    from varejo.functions.text import contains_all_words, words
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    got = {r.id for r in df.where(contains_all_words(words("text"), words(F.lit(term)))).collect()}
+    term_words = _words(term)
+    want = {i for i, t in enumerate(texts) if term_words and set(term_words) <= set(_words(t))}
+    assert got == want
