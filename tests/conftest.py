@@ -45,8 +45,13 @@ def spark() -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Only when the session names no checkpoint folder: a fresh one for this run.
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="varejo-tests-"))
+        folder = tempfile.mkdtemp(prefix="varejo-tests-")
+        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
+    elif session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     return session
 
 

@@ -14,12 +14,23 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    The setting is read, never invented.  In a classic session whose context has
+    no checkpoint folder yet, the context is pointed at that same folder so
+    ``DataFrame.checkpoint`` writes there too.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # remote sessions have no local context
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
