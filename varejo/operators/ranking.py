@@ -82,3 +82,16 @@ def share_of_group(summary: DataFrame, group: list[str], key: str) -> DataFrame:
         total.alias("month_total"),
         F.when(total != 0, F.col("QTD_VENDA") / total).alias("share"),
     )
+
+
+def top_k_per_month(summary: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` best rows of every month with a non-NULL year and month, numbered from 1.
+
+    Same order as :func:`top_per_month` (largest total first, NULL totals last,
+    ties by the smaller name, NULL names after real ones).  ``position <= k`` is
+    planned with a partial per-partition group limit before the shuffle.
+    """
+    w = Window.partitionBy("ANO", "MES").orderBy(*_best_first(key))
+    dated = summary.where(F.col("ANO").isNotNull() & F.col("MES").isNotNull())
+    ranked = dated.withColumn("position", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("position") <= k).select("ANO", "MES", "position", key, "QTD_VENDA")

@@ -324,3 +324,34 @@ SELECT CAST(year(loaded_at) AS INTEGER) AS load_year, CAST(month(loaded_at) AS I
        count(DISTINCT strftime(DATA_VENDA, '%Y-%m')) AS months_changed
 FROM ({SALES_LATE_ROWS_SQL}) GROUP BY 1, 2
 """
+
+
+def top_lines_per_month(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` best-selling lines of every month, for monthly mix dashboards."""
+    summary = consolidate.units_by_line_month(tables.sales(spark, tables_dir), sort=False)
+    return ranking.top_k_per_month(summary, "LINHA", k)
+
+
+TOP_LINES_PER_MONTH_SQL = f"""
+SELECT ANO, MES, CAST(position AS INTEGER) AS position, LINHA, QTD_VENDA FROM (
+  SELECT *, row_number() OVER (PARTITION BY ANO, MES ORDER BY QTD_VENDA DESC NULLS LAST, LINHA ASC NULLS LAST) AS position
+  FROM ({_DUCK_LINE_MONTH}) WHERE ANO IS NOT NULL AND MES IS NOT NULL)
+WHERE position <= 3
+"""
+
+
+def brand_month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's monthly units beside the previous calendar month's units and the change."""
+    summary = consolidate.units_by_brand_month(tables.sales(spark, tables_dir), sort=False)
+    return ranking.month_over_month(summary, "MARCA")
+
+
+BRAND_MONTH_OVER_MONTH_CHANGE_SQL = """
+WITH s AS (
+  SELECT MARCA, CAST(year(DATA_VENDA) AS INTEGER) AS ANO, CAST(month(DATA_VENDA) AS INTEGER) AS MES,
+         CAST(sum(QTD_VENDA) AS BIGINT) AS QTD_VENDA
+  FROM vendas WHERE MARCA IS NOT NULL AND DATA_VENDA IS NOT NULL GROUP BY 1, 2, 3)
+SELECT a.MARCA, a.ANO, a.MES, a.QTD_VENDA, b.QTD_VENDA AS previous, a.QTD_VENDA - b.QTD_VENDA AS change
+FROM s a LEFT JOIN s b
+  ON a.MARCA = b.MARCA AND a.ANO * 12 + a.MES - 1 = b.ANO * 12 + b.MES
+"""
