@@ -50,6 +50,11 @@ CASES = [
     (workbook_plans.workbook_header_check, workbook_plans.WORKBOOK_HEADER_CHECK_SQL),
     (workbook_plans.workbook_first_sheet_rows, workbook_plans.WORKBOOK_FIRST_SHEET_ROWS_SQL),
     (workbook_plans.workbook_union_by_name, workbook_plans.WORKBOOK_UNION_BY_NAME_SQL),
+    (workbook_plans.workbook_cell_conform, workbook_plans.WORKBOOK_CELL_CONFORM_SQL),
+    (workbook_plans.workbook_bad_rows, workbook_plans.WORKBOOK_BAD_ROWS_SQL),
+    (tasks.workbook_folder_ingest, workbook_plans.WORKBOOK_FOLDER_INGEST_SQL),
+    (tasks.workbook_bad_rows, workbook_plans.WORKBOOK_BAD_ROWS_SQL),
+    (tasks.workbook_ingest_resume, workbook_plans.WORKBOOK_FOLDER_INGEST_SQL),
     (sales_plans.line_share_of_month, sales_plans.LINE_SHARE_OF_MONTH_SQL),
     (sales_plans.history_changes_by_load_month, sales_plans.HISTORY_CHANGES_BY_LOAD_MONTH_SQL),
     (post_plans.posts_by_month_and_lang, post_plans.POSTS_BY_MONTH_AND_LANG_SQL),
