@@ -59,7 +59,9 @@ def hashtag_counts(posts: DataFrame, table: str, checkpoint: str, delay: str = "
     the cost of a hot id is bounded by the micro-batch size.
     """
     tags = F.array_distinct(F.transform(P.hashtag_texts(), lambda t: F.lower(t)))
-    per_post = once_per_id(posts, delay).select("id", F.explode(tags).alias("hashtag"))
+    # Only the id, fetch time and tag set travel through the de-duplication state.
+    slim = posts.select("id", "fetched_at", tags.alias("_tags"))
+    per_post = once_per_id(slim, delay).select("id", F.explode("_tags").alias("hashtag"))
     counts = (
         per_post.where(F.col("hashtag").isNotNull() & (F.col("hashtag") != F.lit("")))
         .groupBy("hashtag")
