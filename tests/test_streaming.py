@@ -104,3 +104,14 @@ def test_hashtag_count_stream(spark):
             post_streams.read_post_stream(spark, f"{landing}/*", files_per_batch=1), ws.table("tags"), ws.path("checkpoint")
         )
     assert rows_of(spark.table(ws.table("tags"))) == [("cabelosloja", 1)]
+
+
+def test_post_stream_reads_json_archives(spark):
+    ws = Workspace(spark, "t_stream_json")
+    landing = ws.path("landing")
+    fixtures.posts(spark).coalesce(1).write.json(f"{landing}/piece-1")
+    post_streams.search(
+        post_streams.read_post_stream(spark, f"{landing}/*", fmt="json"),
+        "CABELOSLoja", "pt", ws.table("matches"), ws.path("checkpoint"),
+    )
+    assert sorted(r.id for r in spark.table(ws.table("matches")).collect()) == [4, 5]

@@ -25,6 +25,9 @@ DEFAULTS = {
     # Arrow batches to Python tasks (the workbook decoder carries whole files per
     # row) are cut by size as well as by row count.
     "spark.sql.execution.arrow.maxBytesPerBatch": "256m",
+    # Streaming state (running totals, seen ids) in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

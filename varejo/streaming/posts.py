@@ -12,9 +12,16 @@ from varejo.schemas import ARCHIVED_POST
 from varejo.streaming.sinks import run_available, upsert_by_key
 
 
-def read_post_stream(spark: SparkSession, path: str, files_per_batch: int = 4) -> DataFrame:
-    """Archived posts as they land as Parquet files under ``path``, oldest file first."""
-    return spark.readStream.schema(ARCHIVED_POST).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_post_stream(spark: SparkSession, path: str, files_per_batch: int = 4, fmt: str = "parquet") -> DataFrame:
+    """Archived posts as they land as files under ``path`` (Parquet or JSON), oldest first.
+
+    The declared post schema is applied, never inferred; JSON records that do
+    not fit it fail the micro-batch.
+    """
+    reader = spark.readStream.schema(ARCHIVED_POST).option("maxFilesPerTrigger", files_per_batch).format(fmt)
+    if fmt == "json":
+        reader = reader.option("mode", "FAILFAST")
+    return reader.load(path)
 
 
 def once_per_id(posts: DataFrame, delay: str) -> DataFrame:
