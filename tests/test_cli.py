@@ -18,3 +18,10 @@ def test_run_writes_parquet(spark, sf001, tmp_path):
 
 def test_unknown_report(capsys):
     assert main(["run", "no_such_report", "/nowhere"]) == 2
+
+
+def test_run_with_parameters(spark, sf001, tmp_path):
+    out = str(tmp_path / "newest")
+    assert main(["run", "post_search_newest", sf001, "--param", "n=5", "--param", "lang=pt", "--out", out]) == 0
+    assert spark.read.parquet(out).count() <= 5
+    assert main(["run", "post_search_newest", sf001, "--param", "colour=blue"]) == 2

@@ -4,8 +4,10 @@
     python -m varejo run sales_by_line_month /data/retail --show 20
     python -m varejo run refresh_all_summaries /data/retail
     python -m varejo run sales_by_month /data/retail --out /data/out/sales_by_month
+    python -m varejo run post_search_newest /data/retail --param year=2020 --param month=1
 
-``--out`` writes the result as Parquet instead of showing it.
+``--out`` writes the result as Parquet instead of showing it; ``--param name=value``
+overrides a default parameter (whole numbers are passed as int).
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     run.add_argument("--out", help="write the result as Parquet to this folder")
+    run.add_argument("--param", action="append", default=[], help="name=value overriding a default")
     args = parser.parse_args(argv)
 
     reports = catalogue()
@@ -54,8 +57,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in reports:
         print(f"unknown report {args.name!r}; see 'python -m varejo list'", file=sys.stderr)
         return 2
+    params = {}
+    for item in args.param:
+        name, _, value = item.partition("=")
+        params[name] = int(value) if value.lstrip("-").isdigit() else value
+    accepted = set(inspect.signature(reports[args.name]).parameters) - {"spark", "tables_dir"}
+    unknown = set(params) - accepted
+    if unknown:
+        print(f"{args.name} takes no parameter {sorted(unknown)}; it takes {sorted(accepted)}", file=sys.stderr)
+        return 2
     spark = build_session("varejo-cli")
-    result = reports[args.name](spark, args.tables_dir)
+    result = reports[args.name](spark, args.tables_dir, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
