@@ -186,3 +186,13 @@ def test_overwrite_after_append_keeps_one_copy(spark):
     assert sorted(rows_of(spark.table(ws.table("ym"))), key=repr) == sorted(
         rows_of(consolidate.units_by_month(sales, False)), key=repr
     )
+
+
+def test_namespace_can_become_current(spark):
+    ws = Workspace(spark, "t_use")
+    before = spark.catalog.currentDatabase()
+    try:
+        lifecycle.create_namespace(spark, f"{ws.database}_retail", ws.path("retail"), use=True)
+        assert spark.catalog.currentDatabase() == f"{ws.database}_retail"
+    finally:
+        spark.catalog.setCurrentDatabase(before)

@@ -9,9 +9,12 @@ from pyspark.sql import types as T
 from varejo import schemas
 
 
-def create_namespace(spark: SparkSession, database: str, location: str | None = None) -> None:
+def create_namespace(spark: SparkSession, database: str, location: str | None = None, use: bool = False) -> None:
+    """Create the database if missing; with ``use`` make it the session's current one."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    if use:
+        spark.catalog.setCurrentDatabase(database)
 
 
 def table_schemas(fact: T.StructType) -> dict[str, T.StructType]:
