@@ -114,19 +114,48 @@ def test_identity_matches_union_find(spark):
 
 
 def test_forecast_matches_direct_computation(spark):
+    import statistics
+
     rows = []
     for year in (2018, 2019):
         for month in range(1, 13):
             rows.append((1, "A", 1, "X", f"{year}-{month:02d}-10 00:00:00", 10 * month + (year - 2018) * 5))
     rows.append((1, "A", 2, "Y", "2019-11-10 00:00:00", 7))
     rows.append((1, "A", 2, "Y", "2019-12-10 00:00:00", 9))
+    rows.append((1, "A", 3, "Z", "2017-01-10 00:00:00", 3))
     summary = consolidate.units_by_line_month(fixtures.sales(spark, rows), sort=False)
     got = {r.LINHA: r for r in forecast.next_month_forecast(summary).collect()}
     assert (got["X"].ANO, got["X"].MES) == (2020, 1)
-    # Median months: the 6th of twelve values, 65 for 2019 and 60 for 2018.
-    assert got["X"].method == "seasonal_growth"
-    assert math.isclose(got["X"].forecast, 15 * 65 / 60)
-    assert got["Y"].method == "last_month" and got["Y"].forecast == 9
+    assert math.isclose(got["X"].forecast, statistics.median(10 * m + 5 for m in range(1, 13)))
+    assert got["X"].history_months == 12 and got["X"].method == "median_12_months"
+    assert got["Y"].forecast == 8 and got["Y"].history_months == 2
+    # No total in the last twelve months: no forecast value.
+    assert got["Z"].forecast is None and got["Z"].method is None
+
+
+def test_forecast_beats_last_month_on_held_out_months(spark, sf001):
+    """Held-out accuracy: forecast each month of 2020 from the months before it."""
+    from pyspark.sql import functions as F
+
+    sales = tables.sales(spark, sf001)
+    summary = consolidate.units_by_line_month(sales, sort=False).where(
+        F.col("LINHA").isNotNull() & F.col("ANO").isNotNull()
+    ).checkpoint()
+    ours, naive = [], []
+    for month in range(1, 13):
+        idx = 2020 * 12 + month - 1
+        position = F.col("ANO") * 12 + F.col("MES") - 1
+        fc = forecast.next_month_forecast(summary.where(position < idx)).select("LINHA", "forecast")
+        actual = summary.where(position == idx).select("LINHA", F.col("QTD_VENDA").alias("actual"))
+        last = summary.where(position == idx - 1).select("LINHA", F.col("QTD_VENDA").alias("last"))
+        for r in fc.join(actual, "LINHA").join(last, "LINHA").collect():
+            if r.forecast is None or abs(r.actual) > 10**8:
+                continue  # a single 32-bit-limit bulk row is not forecastable
+            scale = max(abs(r.actual), 1)
+            ours.append(abs(r.forecast - r.actual) / scale)
+            naive.append(abs(r.last - r.actual) / scale)
+    assert len(ours) > 50
+    assert sum(ours) / len(ours) < sum(naive) / len(naive)
 
 
 def test_identity_on_odd_tables_matches_union_find(spark, odd):

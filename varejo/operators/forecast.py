@@ -1,13 +1,13 @@
 """Next-month unit forecast per product line from the monthly line totals.
 
 The forecast month is the month after the last month of the whole sales history.
-For each line the forecast is the same month one year earlier scaled by the
-line's growth (the median month of the last twelve months over the median month
-of the twelve before, so one bulk order does not swing it), which keeps the
-December peak; lines lacking that history fall back to the same month
-last year alone, then to a least-squares trend over the last twelve months, then
-to the last month's units.  Everything is one aggregate per line over the
-(small) monthly summary, so no line's history is ever collected in one place.
+A line's forecast is the median of its monthly totals over the twelve months
+before the forecast month: monthly line totals are dominated by bulk orders and
+returns, and on held-out months the median level forecast beats last month's
+total, the same month one year earlier, and a growth-scaled seasonal forecast.
+Lines without a total in those twelve months get no forecast value (NULL).
+Everything is one aggregate per line over the (small) monthly summary, so no
+line's history is ever collected in one place.
 """
 
 from __future__ import annotations
@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 
 from varejo.functions.calendar import month_index
 
+# Months of history the level is taken over.
+WINDOW_MONTHS = 12
 
-def next_month_forecast(line_month: DataFrame, key: str = "LINHA") -> DataFrame:
-    """``key``, ANO, MES of the forecast month, ``forecast``, ``method``, ``history_months``."""
+
+def next_month_forecast(line_month: DataFrame, key: str = "LINHA", months: int = WINDOW_MONTHS) -> DataFrame:
+    """``key``, ANO, MES of the forecast month, ``forecast``, ``method``, ``history_months``.
+
+    ``history_months`` counts the line's months with a total inside the window.
+    """
     # The monthly summary is small; checkpointing it lets the forecast month (a
     # scalar over all lines) and the per-line aggregate read it without a second
     # scan of the facts.
@@ -29,44 +35,20 @@ def next_month_forecast(line_month: DataFrame, key: str = "LINHA") -> DataFrame:
         .checkpoint()
     )
     target = rows.agg(F.max("_idx") + 1).scalar()
-    lag = target - F.col("_idx")  # 1 for the last month, 12 for the same month last year
+    lag = target - F.col("_idx")  # 1 for the last month of the history
     y = F.col("QTD_VENDA").cast("double")
-    in_last = (lag >= 1) & (lag <= 12)
-    in_prev = (lag >= 13) & (lag <= 24)
-    x = -lag.cast("double")  # month position relative to the forecast month (0)
+    inside = (lag >= 1) & (lag <= months) & y.isNotNull()
     per_line = rows.groupBy(key).agg(
-        F.sum(F.when(lag == 12, y)).alias("_same_month"),
-        F.percentile_approx(F.when(in_last, y), 0.5, 10000).alias("_last12"),
-        F.percentile_approx(F.when(in_prev, y), 0.5, 10000).alias("_prev12"),
-        F.sum(F.when(lag == 1, y)).alias("_last"),
-        F.count(F.when(in_last & y.isNotNull(), 1)).alias("_n"),
-        F.sum(F.when(in_last & y.isNotNull(), x)).alias("_sx"),
-        F.sum(F.when(in_last, y)).alias("_sy"),
-        F.sum(F.when(in_last & y.isNotNull(), x * x)).alias("_sxx"),
-        F.sum(F.when(in_last, x * y)).alias("_sxy"),
-        F.count(F.lit(1)).alias("history_months"),
+        F.median(F.when(inside, y)).alias("forecast"),
+        F.count(F.when(inside, 1)).cast("int").alias("history_months"),
         F.first(target).alias("_target"),
     )
-    n, sx, sy, sxx, sxy = (F.col(c) for c in ("_n", "_sx", "_sy", "_sxx", "_sxy"))
-    denom = n * sxx - sx * sx
-    slope = (n * sxy - sx * sy) / denom
-    intercept = (sy - slope * sx) / n  # the fitted value at x = 0, the forecast month
-    growth = F.col("_last12") / F.col("_prev12")
-    seasonal_growth = F.when(F.col("_prev12") > 0, F.col("_same_month") * growth)
-    trend = F.when((n >= 3) & (denom != 0), intercept)
-    forecast = F.coalesce(seasonal_growth, F.col("_same_month"), trend, F.col("_last"))
-    method = (
-        F.when(seasonal_growth.isNotNull(), F.lit("seasonal_growth"))
-        .when(F.col("_same_month").isNotNull(), F.lit("seasonal_naive"))
-        .when(trend.isNotNull(), F.lit("trend"))
-        .when(F.col("_last").isNotNull(), F.lit("last_month"))
-    )
     target_col = F.col("_target")
     return per_line.select(
         key,
         F.floor(target_col / 12).cast("int").alias("ANO"),
         (target_col % 12 + 1).cast("int").alias("MES"),
-        F.when(forecast < 0, F.lit(0.0)).otherwise(forecast).alias("forecast"),
-        method.alias("method"),
-        F.col("history_months").cast("int"),
+        "forecast",
+        F.when(F.col("forecast").isNotNull(), F.lit(f"median_{months}_months")).alias("method"),
+        "history_months",
     )
