@@ -59,6 +59,7 @@ CASES = [
     (sales_plans.history_changes_by_load_month, sales_plans.HISTORY_CHANGES_BY_LOAD_MONTH_SQL),
     (post_plans.posts_by_month_and_lang, post_plans.POSTS_BY_MONTH_AND_LANG_SQL),
     (sales_plans.top_lines_per_month, sales_plans.TOP_LINES_PER_MONTH_SQL),
+    (post_plans.newest_posts_per_line, post_plans.NEWEST_POSTS_PER_LINE_SQL),
     (sales_plans.brand_month_over_month_change, sales_plans.BRAND_MONTH_OVER_MONTH_CHANGE_SQL),
     (tasks.refresh_all_summaries, tasks.REFRESH_ALL_SUMMARIES_SQL),
     (tasks.collect_top_line_posts, post_plans.COLLECT_TOP_LINE_POSTS_SQL),

@@ -282,3 +282,34 @@ POSTS_BY_MONTH_AND_LANG_SQL = """
 SELECT CAST(year(created_at) AS INTEGER) AS ANO, CAST(month(created_at) AS INTEGER) AS MES, lang, count(*) AS posts
 FROM (SELECT DISTINCT id, created_at, lang FROM posts) GROUP BY 1, 2, 3
 """
+
+
+def newest_posts_per_line(
+    spark: SparkSession,
+    tables_dir: str,
+    suffix: str = DEFAULT_SUFFIX,
+    separator: str = DEFAULT_SEPARATOR,
+    lang: str = DEFAULT_LANG,
+    n: int = DEFAULT_LIMIT,
+) -> DataFrame:
+    """The ``n`` newest posts mentioning every raw line name of the sales, ranked per line.
+
+    Lines are matched in one pass (word equi-join against all line terms) and
+    capped per line with a group limit applied before the shuffle.
+    """
+    sales = tables.sales(spark, tables_dir)
+    lines = sales.where(F.col("LINHA").isNotNull()).select("LINHA").distinct()
+    terms = P.terms_for(lines, "LINHA", suffix, separator)
+    hits = P.search_many(tables.posts(spark, tables_dir), terms, lang)
+    best = P.newest_per_group(hits.select("LINHA", "id", "created_at"), ["LINHA"], n)
+    return best.select("LINHA", "rank", "id", "created_at")
+
+
+NEWEST_POSTS_PER_LINE_SQL = f"""
+WITH terms AS (SELECT DISTINCT LINHA FROM vendas WHERE LINHA IS NOT NULL),
+m AS (SELECT DISTINCT t.LINHA, p.id, p.created_at FROM posts p JOIN terms t
+      ON p.lang = 'pt' AND {_duck_match("t.LINHA || 'Loja'", "p.text")})
+SELECT LINHA, CAST(row_number() OVER (PARTITION BY LINHA ORDER BY created_at DESC, id DESC) AS INTEGER) AS rank,
+       id, created_at
+FROM m QUALIFY rank <= 50
+"""
