@@ -189,3 +189,11 @@ def test_identity_on_odd_tables_matches_union_find(spark, odd):
             members = ids[find(("n", _fold(m)))]
             want[m] = min(members) if members else None
     assert got == want
+
+
+def test_distinct_estimate_is_zero_for_all_null_groups(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1, None), (1, None), (2, "a"), (2, "b"), (2, "a")], "k int, v string")
+    got = {r.k: r._estimate for r in sketches.distinct_estimate(df, [F.col("k")], F.col("v")).collect()}
+    assert got == {1: 0.0, 2: 2.0}
