@@ -196,3 +196,19 @@ def test_namespace_can_become_current(spark):
         assert spark.catalog.currentDatabase() == f"{ws.database}_retail"
     finally:
         spark.catalog.setCurrentDatabase(before)
+
+
+def test_ingest_task_resumes_in_a_named_database(spark, sf001):
+    from varejo.jobs import tasks
+
+    first = Workspace(spark, "t_resume_named")
+    ledger = first.table("ingested_files")
+    ingest.ingest_resumable(
+        tables.workbook_files(spark, sf001), tables.workbook_rows(spark, sf001),
+        first.table("sales_ingested"), ledger, first.table("sales_quarantine"), batch_files=2, max_batches=1,
+    )
+    loaded_before = spark.table(ledger).count()
+    result = rows_of(tasks.workbook_ingest_resume(spark, sf001, batch_files=2, database=first.database))
+    full = rows_of(tasks.workbook_folder_ingest(spark, sf001))
+    assert loaded_before > 0
+    assert sorted(result, key=repr) == sorted(full, key=repr)

@@ -110,9 +110,15 @@ def workbook_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(ws.table("sales_quarantine"))
 
 
-def workbook_ingest_resume(spark: SparkSession, tables_dir: str, batch_files: int = 8) -> DataFrame:
-    """Load the workbooks in recorded batches until none is pending; return the fact table."""
-    ws = Workspace(spark, "ingest_resume")
+def workbook_ingest_resume(
+    spark: SparkSession, tables_dir: str, batch_files: int = 8, database: str | None = None
+) -> DataFrame:
+    """Load the workbooks in recorded batches until none is pending; return the fact table.
+
+    Pass the ``database`` of an earlier, stopped run to resume it: files its
+    ledger records are not read again.
+    """
+    ws = Workspace(spark, "ingest_resume", database)
     return ingest.ingest_resumable(
         tables.workbook_files(spark, tables_dir),
         tables.workbook_rows(spark, tables_dir),
