@@ -101,9 +101,12 @@ def test_hashtag_count_stream(spark):
     posts.where(F.col("id") == 5).coalesce(1).write.parquet(f"{landing}/piece-2")
     for _ in range(2):
         post_streams.hashtag_counts(
-            post_streams.read_post_stream(spark, f"{landing}/*", files_per_batch=1), ws.table("tags"), ws.path("checkpoint")
+            post_streams.read_post_stream(spark, f"{landing}/*", files_per_batch=1), ws.table("pairs"), ws.path("checkpoint")
         )
-    assert rows_of(spark.table(ws.table("tags"))) == [("cabelosloja", 1)]
+    assert rows_of(post_streams.running_hashtag_counts(spark, ws.table("pairs"))) == [("cabelosloja", 1)]
+    # Replaying a recorded batch rewrites the same pairs: counts do not change.
+    post_streams.record_new_hashtag_pairs(fixtures.posts(spark), 0, ws.table("pairs"))
+    assert rows_of(post_streams.running_hashtag_counts(spark, ws.table("pairs"))) == [("cabelosloja", 1)]
 
 
 def test_post_stream_reads_json_archives(spark):

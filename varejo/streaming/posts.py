@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from varejo.jobs import store
 from varejo.operators import posts as P
 from varejo.schemas import ARCHIVED_POST
-from varejo.streaming.sinks import run_available, upsert_by_key
+from varejo.streaming.sinks import run_available
 
 
 def read_post_stream(spark: SparkSession, path: str, files_per_batch: int = 4, fmt: str = "parquet") -> DataFrame:
@@ -24,15 +24,6 @@ def read_post_stream(spark: SparkSession, path: str, files_per_batch: int = 4, f
     return reader.load(path)
 
 
-def once_per_id(posts: DataFrame, delay: str) -> DataFrame:
-    """Drop posts whose id was already seen within ``delay`` of fetch time.
-
-    Rows sharing an id are copies with the same fetch time, so they fall inside
-    one watermark span; state older than the watermark is released.
-    """
-    return posts.withWatermark("fetched_at", delay).dropDuplicatesWithinWatermark(["id"])
-
-
 def append_new_matches(batch: DataFrame, term: str, lang: str, table: str) -> None:
     """Append the batch's matching posts whose id the table does not hold yet.
 
@@ -56,27 +47,53 @@ def search(posts: DataFrame, term: str, lang: str, table: str, checkpoint: str)
     return run_available(writer)
 
 
-def hashtag_counts(posts: DataFrame, table: str, checkpoint: str, delay: str = "7 days") -> StreamingQuery:
-    """Running number of distinct posts per lower-cased hashtag.
+def record_new_hashtag_pairs(batch: DataFrame, batch_id: int, pairs_table: str) -> None:
+    """Store the batch's (post id, lower-cased hashtag) pairs not stored yet.
 
-    A post counts once per distinct lower-cased hashtag and a repeated post id
-    once; the counts live in checkpointed state and each micro-batch writes the
-    changed counts to ``table``.  The id de-duplication is Spark's stateful
-    operator, which routes all copies of an id within a micro-batch to one task:
-    the cost of a hot id is bounded by the micro-batch size.
+    ``distinct`` combines copies of a post on the map side, so a post copied a
+    million times costs one row per task before the shuffle.  Copies share their
+    fetch time, so only stored pairs fetched within the batch's own fetch-time
+    range can repeat them; that range filter reaches the table scan.  The batch
+    is written as its own partition (named after the batch id) with dynamic
+    partition overwrite, and its own earlier attempt is ignored by the
+    comparison, so a replayed batch rewrites exactly the same pairs.
     """
+    spark = batch.sparkSession
+    tag = f"{batch_id:012d}"
     tags = F.array_distinct(F.transform(P.hashtag_texts(), lambda t: F.lower(t)))
-    # Only the id, fetch time and tag set travel through the de-duplication state.
-    slim = posts.select("id", "fetched_at", tags.alias("_tags"))
-    per_post = once_per_id(slim, delay).select("id", F.explode("_tags").alias("hashtag"))
-    counts = (
-        per_post.where(F.col("hashtag").isNotNull() & (F.col("hashtag") != F.lit("")))
-        .groupBy("hashtag")
-        .agg(F.count(F.lit(1)).alias("posts"))
+    pairs = (
+        batch.select("id", "fetched_at", F.explode(tags).alias("hashtag"))
+        .where(F.col("hashtag").isNotNull() & (F.col("hashtag") != F.lit("")))
+        .distinct()
+        .checkpoint()
     )
+    if store.exists(spark, pairs_table):
+        lo, hi = pairs.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+        fetched = F.col("fetched_at")
+        stored = (
+            spark.table(pairs_table)
+            .where((fetched.between(lo, hi) | fetched.isNull()) & (F.col("load_batch") != F.lit(tag)))
+            .select("id", "hashtag")
+        )
+        pairs = pairs.join(stored, ["id", "hashtag"], "left_anti")
+    store.replace_partitions(pairs.withColumn("load_batch", F.lit(tag)), pairs_table, "load_batch")
+
+
+def hashtag_counts(posts: DataFrame, pairs_table: str, checkpoint: str) -> StreamingQuery:
+    """Keep the distinct (post, hashtag) pairs of the arriving archive in ``pairs_table``.
+
+    A post counts once per distinct lower-cased hashtag and a repeated post id
+    once.  The stream checkpoint records which files were read; the pairs table
+    is the counting state, and :func:`running_hashtag_counts` reads the counts
+    from it.
+    """
     writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: upsert_by_key(batch, table, ["hashtag"]))
+        posts.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: record_new_hashtag_pairs(batch, batch_id, pairs_table))
     )
     return run_available(writer)
+
+
+def running_hashtag_counts(spark: SparkSession, pairs_table: str) -> DataFrame:
+    """Number of distinct posts per lower-cased hashtag so far (a partial aggregate)."""
+    return spark.table(pairs_table).groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts"))
