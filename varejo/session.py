@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of shuffle partitions after coalescing and skew splitting.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     # Joins under 64 MiB measured size become broadcast joins at run time.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     # Scan splits of 256 MiB keep task counts manageable on large tables.
