@@ -12,6 +12,7 @@ import pytest
 
 from tests.conftest import duck, norm, rows_of
 from varejo.jobs import tasks
+from varejo.plans import estimates
 from varejo.plans import posts as post_plans
 from varejo.plans import sales as sales_plans
 from varejo.plans import workbooks as workbook_plans
@@ -61,6 +62,7 @@ CASES = [
     (sales_plans.top_lines_per_month, sales_plans.TOP_LINES_PER_MONTH_SQL),
     (post_plans.newest_posts_per_line, post_plans.NEWEST_POSTS_PER_LINE_SQL),
     (sales_plans.brand_month_over_month_change, sales_plans.BRAND_MONTH_OVER_MONTH_CHANGE_SQL),
+    (estimates.brand_identity_resolution, estimates.BRAND_IDENTITY_RESOLUTION_SQL),
     (tasks.refresh_all_summaries, tasks.REFRESH_ALL_SUMMARIES_SQL),
     (tasks.collect_top_line_posts, post_plans.COLLECT_TOP_LINE_POSTS_SQL),
     (tasks.post_archive_load, tasks.POST_ARCHIVE_LOAD_SQL),

@@ -77,7 +77,7 @@ FROM vendas GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRS
 
 # Collated comparison in DuckDB: canonical composition, accents stripped, lower
 # case, trailing spaces removed.
-_DUCK_NAME_KEY = "lower(strip_accents(rtrim(nfc_normalize({c}), ' ')))"
+DUCK_NAME_KEY = "lower(strip_accents(rtrim(nfc_normalize({c}), ' ')))"
 
 
 def sales_by_line_month_collated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def sales_by_line_month_collated(spark: SparkSession, tables_dir: str) -> DataFr
 SALES_BY_LINE_MONTH_COLLATED_SQL = f"""
 SELECT min(LINHA) AS LINHA, CAST(year(DATA_VENDA) AS INTEGER) AS ANO,
        CAST(month(DATA_VENDA) AS INTEGER) AS MES, CAST(sum(QTD_VENDA) AS BIGINT) AS QTD_VENDA
-FROM vendas GROUP BY {_DUCK_NAME_KEY.format(c="LINHA")}, 2, 3
+FROM vendas GROUP BY {DUCK_NAME_KEY.format(c="LINHA")}, 2, 3
 """
 
 
@@ -103,7 +103,7 @@ def sales_by_brand_line_collated(spark: SparkSession, tables_dir: str) -> DataFr
 
 SALES_BY_BRAND_LINE_COLLATED_SQL = f"""
 SELECT min(MARCA) AS MARCA, min(LINHA) AS LINHA, CAST(sum(QTD_VENDA) AS BIGINT) AS QTD_VENDA
-FROM vendas GROUP BY {_DUCK_NAME_KEY.format(c="MARCA")}, {_DUCK_NAME_KEY.format(c="LINHA")}
+FROM vendas GROUP BY {DUCK_NAME_KEY.format(c="MARCA")}, {DUCK_NAME_KEY.format(c="LINHA")}
 """
 
 
@@ -281,7 +281,7 @@ def sales_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 SALES_NAME_VARIANTS_SQL = f"""
 WITH raw AS (SELECT MARCA, count(*) AS n FROM vendas WHERE MARCA IS NOT NULL GROUP BY MARCA)
 SELECT min(MARCA) AS name, list_sort(list(MARCA)) AS variants, CAST(sum(n) AS BIGINT) AS row_count
-FROM raw GROUP BY {_DUCK_NAME_KEY.format(c="MARCA")} HAVING count(*) >= 2
+FROM raw GROUP BY {DUCK_NAME_KEY.format(c="MARCA")} HAVING count(*) >= 2
 """
 
 
