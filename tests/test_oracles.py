@@ -63,6 +63,7 @@ CASES = [
     (post_plans.newest_posts_per_line, post_plans.NEWEST_POSTS_PER_LINE_SQL),
     (sales_plans.brand_month_over_month_change, sales_plans.BRAND_MONTH_OVER_MONTH_CHANGE_SQL),
     (estimates.brand_identity_resolution, estimates.BRAND_IDENTITY_RESOLUTION_SQL),
+    (estimates.line_month_forecast, estimates.LINE_MONTH_FORECAST_SQL),
     (tasks.refresh_all_summaries, tasks.REFRESH_ALL_SUMMARIES_SQL),
     (tasks.collect_top_line_posts, post_plans.COLLECT_TOP_LINE_POSTS_SQL),
     (tasks.post_archive_load, tasks.POST_ARCHIVE_LOAD_SQL),
