@@ -99,8 +99,7 @@ def test_incremental_refresh_prunes_by_load_time(spark, sf001):
     ws = Workspace(spark, "t_prune")
     sales = tables.sales(spark, sf001)
     merge.refresh_line_month_incremental(sales, ws.table("lm"), ws.table("state"), "2020-01-01 00:00:00+00:00")
-    last = spark.table(ws.table("state")).agg({"loaded_until": "max"}).first()[0]
-    from pyspark.sql import functions as F
+    text = formatted(merge.rows_loaded_since_last_run(sales, ws.table("state"), "2020-02-01 00:00:00+00:00"))
+    assert "GreaterThanOrEqual(loaded_at" in text and "LessThan(loaded_at" in text
+
 
-    text = formatted(sales.where(F.col("loaded_at") >= F.lit(last)))
-    assert "GreaterThanOrEqual(loaded_at" in text

@@ -70,22 +70,31 @@ def merge_line_month_totals(new_rows: DataFrame, table: str) -> DataFrame:
     return merged
 
 
-def refresh_line_month_incremental(sales: DataFrame, table: str, state_table: str, until: str) -> DataFrame:
-    """Merge the rows loaded since the last run, up to ``until`` (exclusive), into the summary.
+def rows_loaded_since_last_run(sales: DataFrame, state_table: str, until: str) -> DataFrame:
+    """Fact rows loaded after the previous run's bound and before ``until``.
 
-    The state table records the upper bound of every run; the next run reads only
-    rows with ``loaded_at`` in [last bound, ``until``), which the scan prunes on.
-    ``until`` is an instant such as ``2020-01-01 00:00:00+00:00``.
+    Both bounds are literals, so the load-time range reaches the Parquet scan.
     """
     spark = sales.sparkSession
-    bound = F.lit(until).cast("timestamp")
-    new_rows = sales.where(F.col("loaded_at") < bound)
+    new_rows = sales.where(F.col("loaded_at") < F.lit(until).cast("timestamp"))
     if store.exists(spark, state_table):
-        # One value: the bound of the previous run, as a literal the scan can prune on.
+        # One value: the bound of the previous run.
         last = spark.table(state_table).agg(F.max("loaded_until")).first()[0]
         if last is not None:
             new_rows = new_rows.where(F.col("loaded_at") >= F.lit(last))
-    merged = merge_line_month_totals(new_rows, table)
+    return new_rows
+
+
+def refresh_line_month_incremental(sales: DataFrame, table: str, state_table: str, until: str) -> DataFrame:
+    """Merge the rows loaded since the last run, up to ``until`` (exclusive), into the summary.
+
+    The state table records the upper bound of every run; the next run reads only
+    rows with ``loaded_at`` in [last bound, ``until``).  ``until`` is an instant
+    such as ``2020-01-01 00:00:00+00:00``.
+    """
+    spark = sales.sparkSession
+    merged = merge_line_month_totals(rows_loaded_since_last_run(sales, state_table, until), table)
+    bound = F.lit(until).cast("timestamp")
     state = spark.range(1).select(bound.alias("loaded_until"), F.current_timestamp().alias("run_at"))
     store.append(state, state_table)
     return merged
