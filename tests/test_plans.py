@@ -103,3 +103,10 @@ def test_incremental_refresh_prunes_by_load_time(spark, sf001):
     assert "GreaterThanOrEqual(loaded_at" in text and "LessThan(loaded_at" in text
 
 
+
+
+def test_cell_conversion_stays_in_generated_code(spark, sf001):
+    text = formatted(workbook_plans.workbook_cell_conform(spark, sf001))
+    tree = text.split("\n\n")[0]
+    projects = [line for line in tree.splitlines() if "Project (" in line]
+    assert projects and all("* Project (" in line for line in projects)
