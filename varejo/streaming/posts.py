@@ -60,9 +60,9 @@ def record_new_hashtag_pairs(batch: DataFrame, batch_id: int, pairs_table: str)
     """
     spark = batch.sparkSession
     tag = f"{batch_id:012d}"
-    tags = F.array_distinct(F.transform(P.hashtag_texts(), lambda t: F.lower(t)))
     pairs = (
-        batch.select("id", "fetched_at", F.explode(tags).alias("hashtag"))
+        batch.select("id", "fetched_at", F.explode(P.hashtag_texts()).alias("_tag"))
+        .select("id", "fetched_at", F.lower("_tag").alias("hashtag"))
         .where(F.col("hashtag").isNotNull() & (F.col("hashtag") != F.lit("")))
         .distinct()
         .checkpoint()
