@@ -43,7 +43,8 @@ def ingest(
         store.replace_partitions(W.rejected_workbooks(files).select("*", tag), rejected_table, "load_batch")
 
     writer = new_files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
-    return run_available(writer)
+    # The seen paths are the only state: a few dozen partitions hold millions of them.
+    return run_available(writer, state_partitions=32)
 
 
 def ingest_folder(
