@@ -40,6 +40,8 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     triples = pairs[:-1] << np.uint64(_CODE) | points[2:]
     inner = points[1:-1] != 0  # a blank may start or end an n-gram, not lie inside
     grams = np.sort(np.concatenate((points[points != 0], pairs, triples[inner])))
+    if not grams.size:
+        return grams, np.empty(0, np.int64)
     starts = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
     return grams[starts], np.diff(np.append(starts, len(grams)))
 
