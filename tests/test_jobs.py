@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tests import fixtures
 from tests.conftest import rows_of
-from varejo.jobs import archive, ingest, lifecycle, merge, refresh, store
+from varejo.jobs import archive, ingest, lifecycle, merge, refresh, store, tasks
 from varejo.jobs.workspace import Workspace
-from varejo.operators import consolidate, ranking
+from varejo.operators import consolidate, ranking, workbooks
 from varejo.sources import tables
 
 
@@ -212,3 +212,52 @@ def test_ingest_task_resumes_in_a_named_database(spark, sf001):
     full = rows_of(tasks.workbook_folder_ingest(spark, sf001))
     assert loaded_before > 0
     assert sorted(result, key=repr) == sorted(full, key=repr)
+
+
+def test_resumed_ingest_takes_another_batch_size_and_new_files(spark, sf001):
+    files, rows = tables.workbook_files(spark, sf001), tables.workbook_rows(spark, sf001)
+    ws = Workspace(spark, "t_replan")
+    names = (ws.table("f"), ws.table("ledger"), ws.table("q"))
+    first = sorted(r.path for r in workbooks.readable_workbooks(files).select("path").collect())[0]
+
+    def stop(_paths):
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        ingest.ingest_resumable(files.where(F.col("path") != first), rows, *names, batch_files=3, on_batch_written=stop)
+    result = rows_of(ingest.ingest_resumable(files, rows, *names, batch_files=50))
+    assert len({(r[6], r[7]) for r in result}) == len(result) == workbooks.good_rows(files, rows).count()
+
+
+def test_incremental_summary_after_a_stop_before_the_switch(spark, odd, monkeypatch):
+    ws = Workspace(spark, "t_incr_stop")
+    sales = tables.sales(spark, odd)
+    run = lambda until: merge.refresh_line_month_incremental(sales, ws.table("lm"), ws.table("state"), until)
+    run("2019-01-01 00:00:00+00:00")
+    whole = merge.store.replace
+
+    def stopped(df, table, before_switch):
+        before_switch("a version that readers never saw")
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(merge.store, "replace", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        run("2100-01-01 00:00:00+00:00")
+    monkeypatch.setattr(merge.store, "replace", whole)
+    run("2100-01-01 00:00:00+00:00")
+    run("2100-01-01 00:00:00+00:00")
+    got = sorted(rows_of(spark.table(ws.table("lm"))), key=repr)
+    assert got == sorted(rows_of(consolidate.units_by_line_month(sales, False)), key=repr)
+
+
+def test_lifecycle_takes_the_stored_definition(spark, tmp_path):
+    spark.range(1).selectExpr("1 AS OTHER", "'x' AS NAME").write.parquet(f"{tmp_path}/vendas.parquet")
+    described = tasks.fact_table_lifecycle(spark, str(tmp_path)).where("table_name = 'sales'").collect()
+    assert [(r["column_name"], r["data_type"]) for r in described] == [("OTHER", "int"), ("NAME", "string")]
+
+
+def test_header_check_ignores_empty_header_cells(spark, sf001):
+    files = tables.workbook_files(spark, sf001)
+    with_gap = files.withColumn("header", F.array_append(F.slice("header", 2, 10), F.lit(None).cast("string")))
+    cut = workbooks.header_check(files.withColumn("header", F.slice("header", 2, 10)))
+    assert sorted(rows_of(workbooks.header_check(with_gap)), key=repr) == sorted(rows_of(cut), key=repr)

@@ -93,3 +93,18 @@ def test_undecodable_workbook_fails_naming_its_path(spark, tmp_path):
     with pytest.raises(Exception) as err:
         source.read_cells(spark, str(folder)).collect()
     assert "broken.xlsx" in str(err.value)
+
+
+def test_rows_without_a_number_follow_each_other(tmp_path):
+    import re
+    import zipfile
+
+    from tests.xlsx import write_workbook
+    from varejo.sources.workbooks import decode_workbook
+
+    write_workbook(f"{tmp_path}/a.xlsx", [("S", [["MARCA"], ["x"], ["y"]])])
+    with zipfile.ZipFile(f"{tmp_path}/a.xlsx") as book, zipfile.ZipFile(f"{tmp_path}/b.xlsx", "w") as bare:
+        for name in book.namelist():
+            bare.writestr(name, re.sub(rb'<row r="\d+">', b"<row>", book.read(name)))
+    contents = [(tmp_path / name).read_bytes() for name in ("a.xlsx", "b.xlsx")]
+    assert decode_workbook(contents[0]) == decode_workbook(contents[1])

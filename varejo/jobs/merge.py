@@ -6,6 +6,8 @@ table as it was.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def merge_posts(batch: DataFrame, table: str) -> None:
     store.replace_partitions(merged, table, "created_month")
 
 
-def merge_line_month_totals(new_rows: DataFrame, table: str) -> DataFrame:
+def merge_line_month_totals(new_rows: DataFrame, table: str, before_switch: Callable[[str], None] | None = None) -> DataFrame:
     """Add the line-month totals of newly loaded sale rows to the stored summary.
 
     Stored totals grow by the new rows' sums and new keys are inserted; a total
@@ -66,20 +68,23 @@ def merge_line_month_totals(new_rows: DataFrame, table: str) -> DataFrame:
     else:
         merged = delta
     merged = merged.checkpoint()
-    store.replace(merged, table)
+    store.replace(merged, table, before_switch)
     return merged
 
 
-def rows_loaded_since_last_run(sales: DataFrame, state_table: str, until: str) -> DataFrame:
+def rows_loaded_since_last_run(sales: DataFrame, state_table: str, until: str, table: str | None = None) -> DataFrame:
     """Fact rows loaded after the previous run's bound and before ``until``.
 
-    Both bounds are literals, so the load-time range reaches the Parquet scan.
+    With ``table``, the bound is the one its current version was built with.  Both bounds are literals, so the load-time range reaches the Parquet scan.
     """
     spark = sales.sparkSession
     new_rows = sales.where(F.col("loaded_at") < F.lit(until).cast("timestamp"))
     if store.exists(spark, state_table):
         # One value: the bound of the previous run.
-        last = spark.table(state_table).agg(F.max("loaded_until")).first()[0]
+        state = spark.table(state_table)
+        if table is not None:
+            state = state.where(F.col("version") == F.lit(store.location(spark, table)))
+        last = state.agg(F.max("loaded_until")).first()[0]
         if last is not None:
             new_rows = new_rows.where(F.col("loaded_at") >= F.lit(last))
     return new_rows
@@ -88,13 +93,15 @@ def rows_loaded_since_last_run(sales: DataFrame, state_table: str, until: str) -
 def refresh_line_month_incremental(sales: DataFrame, table: str, state_table: str, until: str) -> DataFrame:
     """Merge the rows loaded since the last run, up to ``until`` (exclusive), into the summary.
 
-    The state table records the upper bound of every run; the next run reads only
-    rows with ``loaded_at`` in [last bound, ``until``).  ``until`` is an instant
+    The state table records the upper bound of every version of the summary before readers
+    see it.  A run reads only rows with ``loaded_at`` in [bound of the current version,
+    ``until``), so a run that stopped anywhere can be repeated.  ``until`` is an instant
     such as ``2020-01-01 00:00:00+00:00``.
     """
     spark = sales.sparkSession
-    merged = merge_line_month_totals(rows_loaded_since_last_run(sales, state_table, until), table)
-    bound = F.lit(until).cast("timestamp")
-    state = spark.range(1).select(bound.alias("loaded_until"), F.current_timestamp().alias("run_at"))
-    store.append(state, state_table)
-    return merged
+
+    def record(version: str) -> None:
+        bound = F.lit(until).cast("timestamp").alias("loaded_until")
+        store.append(spark.range(1).select(bound, F.current_timestamp().alias("run_at"), F.lit(version).alias("version")), state_table)
+
+    return merge_line_month_totals(rows_loaded_since_last_run(sales, state_table, until, table), table, record)

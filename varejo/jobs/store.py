@@ -9,6 +9,7 @@ so a failed run leaves the previous complete version readable.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,17 +33,28 @@ def _database_location(spark: SparkSession, table: str) -> str:
     return spark.catalog.getDatabase(db).locationUri.rstrip("/")
 
 
-def replace(df: DataFrame, table: str) -> None:
+def location(spark: SparkSession, table: str) -> str | None:
+    """Folder that holds the table's current version; None for a missing table."""
+    if not exists(spark, table):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return described["data_type"].rstrip("/").rsplit("/", 1)[-1]
+
+
+def replace(df: DataFrame, table: str, before_switch: Callable[[str], None] | None = None) -> None:
     """Replace the table's rows atomically.
 
     The new rows go to a new version folder; the catalog entry is switched to it
     in one metadata operation after the write committed.  Readers see either the
-    old or the new version, never a partial one.
+    old or the new version, never a partial one.  ``before_switch`` gets the new
+    version's name, as :func:`location` will return it, while readers still see the old one.
     """
     spark = df.sparkSession
     name = table.replace("`", "").split(".")[-1]
     version = f"{_database_location(spark, table)}/{name}__versions/v-{uuid.uuid4().hex}"
     df.write.parquet(version)
+    if before_switch is not None:
+        before_switch(version.rsplit("/", 1)[-1])
     if exists(spark, table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         spark.catalog.refreshTable(table.replace("`", ""))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varejo import schemas
-from varejo.jobs import archive, ingest, lifecycle, refresh
+from varejo.jobs import archive, ingest, lifecycle, refresh, store
 from varejo.jobs.collect import collect_posts
 from varejo.jobs.workspace import Workspace
+from varejo.operators import workbooks
 from varejo.plans.sales import (
     DEFAULT_LANG,
     DEFAULT_LIMIT,
@@ -99,15 +100,10 @@ def workbook_folder_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def workbook_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quarantine table of rows with unconvertible cells and return it."""
-    ws = Workspace(spark, "quarantine")
-    ingest.ingest(
-        tables.workbook_files(spark, tables_dir),
-        tables.workbook_rows(spark, tables_dir),
-        ws.table("sales_ingested"),
-        ws.table("sales_quarantine"),
-        ws.table("rejected_workbooks"),
-    )
-    return spark.table(ws.table("sales_quarantine"))
+    quarantine = Workspace(spark, "quarantine").table("sales_quarantine")
+    files, rows = tables.workbook_files(spark, tables_dir), tables.workbook_rows(spark, tables_dir)
+    store.append(workbooks.bad_rows(files, rows), quarantine)
+    return spark.table(quarantine)
 
 
 def workbook_ingest_resume(
@@ -144,7 +140,7 @@ def fact_table_lifecycle(spark: SparkSession, tables_dir: str, drop: str | None
     ws = Workspace(spark, "lifecycle")
     namespace = f"{ws.database}_retail"
     lifecycle.create_namespace(spark, namespace, ws.path("retail"))
-    fact = tables.sales(spark, tables_dir).schema
+    fact = tables.read_table(spark, tables_dir, "vendas").schema  # as stored, not as declared
     created = lifecycle.create_tables(spark, f"`{namespace}`", fact)
     description = lifecycle.describe(spark, created)
     if drop is not None:

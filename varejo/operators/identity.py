@@ -3,11 +3,7 @@
 Nodes are brand ids and collated brand names (equal after canonical
 normalisation, ignoring case, accents and trailing spaces).  A sale row holding
 both an id and a name links them.  Identities are the connected components of
-that graph, found by iterated minimum-label propagation: every name takes the
-smallest id label among its ids, every id the smallest label among its names,
-until nothing changes.  Each round is a pair of joins and aggregates over the
-distinct edges, checkpointed to cut the lineage, and the number of rounds is the
-graph's diameter, not its size.
+that graph, found in a number of rounds that grows with the logarithm of its longest chain.
 """
 
 from __future__ import annotations
@@ -16,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varejo.functions.text import name_key
+from varejo.operators.components import connected_components
 
 
 def name_representatives(sales: DataFrame, column: str = "MARCA") -> DataFrame:
@@ -25,31 +22,21 @@ def name_representatives(sales: DataFrame, column: str = "MARCA") -> DataFrame:
     return raw.join(reps, name_key(raw[column]) == reps["_key"]).select(raw[column], "rep")
 
 
-def _propagate(edges: DataFrame, name_label: DataFrame) -> DataFrame:
-    id_label = edges.join(name_label, "rep").groupBy("id").agg(F.min("label").alias("label"))
-    return edges.join(id_label, "id").groupBy("rep").agg(F.min("label").alias("label"))
-
-
-def resolve(sales: DataFrame, id_column: str = "ID_MARCA", column: str = "MARCA", max_rounds: int = 100) -> DataFrame:
+def resolve(sales: DataFrame, id_column: str = "ID_MARCA", column: str = "MARCA") -> DataFrame:
     """One row per distinct raw name: ``brand_key``, the smallest id of its component.
 
     ``brand_key`` is NULL when the name's component holds no id.  The result does
     not depend on row order.
     """
-    names = name_representatives(sales, column).checkpoint()
-    pairs = sales.where(F.col(id_column).isNotNull() & F.col(column).isNotNull()).select(
-        F.col(id_column).alias("id"), column
-    ).distinct()
-    edges = pairs.join(names, column).select("id", "rep").distinct().checkpoint()
-    label = edges.groupBy("rep").agg(F.min("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _propagate(edges, label).checkpoint()
-        changed = nxt.join(label.withColumnRenamed("label", "_old"), "rep").where(
-            F.col("label") != F.col("_old")
-        )
-        label = nxt
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"brand components did not settle within {max_rounds} rounds")
-    return names.join(label, "rep", "left").select(column, F.col("label").alias("brand_key"))
+    pairs = sales.where(F.col(column).isNotNull()).select(F.col(id_column).alias("id"), column).distinct().checkpoint()
+    names = name_representatives(pairs, column).checkpoint()
+    edges = pairs.where(F.col("id").isNotNull()).join(names, column)
+    # Ids and names are nodes of one type; the field that does not apply is NULL.
+    id_node = F.struct(F.col("id"), F.lit(None).cast("string").alias("name"))
+    name_node = F.struct(F.lit(None).cast(edges.schema["id"].dataType).alias("id"), F.col("rep").alias("name"))
+    parts = connected_components(edges.select(id_node.alias("a"), name_node.alias("b"))).checkpoint()
+    keys = parts.groupBy("component").agg(F.min("node.id").alias("brand_key"))
+    label = parts.where(F.col("node.name").isNotNull()).join(keys, "component").select(
+        F.col("node.name").alias("rep"), "brand_key"
+    )
+    return names.join(label, "rep", "left").select(column, "brand_key")

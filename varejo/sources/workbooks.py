@@ -69,7 +69,11 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
 
 
 def _rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
-    """(row number, {column index: cell text}) for every row of a sheet part."""
+    """(row number, {column index: cell text}) for every row of a sheet part.
+
+    A row without a number follows the row before it.
+    """
+    number = 0
     with book.open(part) as stream:
         for _, node in ElementTree.iterparse(stream):
             if node.tag != f"{_MAIN}row":
@@ -90,7 +94,8 @@ def _rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tupl
                 # A cell holding an empty string stays ''; a cell without a value is absent.
                 if text is not None:
                     cells[col] = text
-            yield int(node.get("r")), cells
+            number = int(node.get("r") or number + 1)
+            yield number, cells
             node.clear()
 
 
