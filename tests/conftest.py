@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("vendas", "workbook_files", "workbook_rows", "posts", "post_texts")
+TABLES = ("vendas", "workbook_files", "workbook_rows", "workbook_stores", "posts", "post_texts")
 
 
 @pytest.fixture(scope="session")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures
+from tests.conftest import rows_of
 from varejo.operators import consolidate, ranking
 
 
@@ -210,3 +212,29 @@ def test_late_rows_are_zone_independent(spark):
         got = [(r.DATA_VENDA.month, r.days_late) for r in quality.late_rows(df, 45).collect()]
         assert got == [(12, 45)]
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_deciding_rows_equal_trying_every_row(spark):
+    months = [f"2020-{m:02d}-0{d} 00:00:00" for m in range(1, 7) for d in (1, 2)] + [None]
+    draw = random.Random(7)
+    rows = [
+        (1, "A", 1, draw.choice(["X", "Y", "Z", None]), draw.choice(months), draw.choice([None, -2, 0, 1, 1, 2, 5]))
+        for _ in range(60)
+    ] + [(1, "A", 1, "X", "2021-01-01 00:00:00", 3)]
+
+    def winner(month_rows):
+        totals = {}
+        for r in month_rows:
+            totals.setdefault(r[3], []).extend([] if r[5] is None else [r[5]])
+        order = [((not q, -sum(q)), (line is None, line or ""), line) for line, q in totals.items()]
+        return min(order)[2] if order else None
+
+    want = set()
+    for month in {r[4][:7] for r in rows if r[4]}:
+        own = [r for r in rows if r[4] and r[4][:7] == month]
+        top = winner(own)
+        if top is not None:
+            deciding = [r[5] for i, r in enumerate(own) if winner(own[:i] + own[i + 1 :]) != top]
+            largest = max((q for q in deciding if q is not None), default=None)
+            want.add((int(month[:4]), int(month[5:]), top, len(deciding), largest))
+    assert set(rows_of(ranking.deciding_rows(fixtures.sales(spark, rows)))) == want

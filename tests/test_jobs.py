@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import fixtures
 from tests.conftest import rows_of
-from varejo.jobs import archive, ingest, lifecycle, merge, refresh, store, tasks
+from varejo.jobs import archive, daily, ingest, lifecycle, merge, refresh, repair, store, tasks
 from varejo.jobs.workspace import Workspace
 from varejo.operators import consolidate, ranking, workbooks
 from varejo.sources import tables
@@ -141,33 +141,89 @@ def test_archive_json_round_trip(spark, tmp_path):
     assert sorted(rows_of(loaded), key=repr) == sorted(rows_of(posts), key=repr)
 
 
-def test_daily_run_skips_recorded_steps(spark, sf001):
-    from varejo import schemas
-    from varejo.jobs.daily import run_daily
-
+def test_daily_runs_load_every_workbook_once(spark, sf001):
     ws = Workspace(spark, "t_daily")
-    fact = ws.table("sales")
-    store.append(tables.sales(spark, sf001), fact)
-    args = dict(
-        fact_table=fact,
-        files=tables.workbook_files(spark, sf001),
-        rows=tables.workbook_rows(spark, sf001),
-        posts=tables.posts(spark, sf001),
-        texts=tables.post_texts(spark, sf001),
-        summary_tables={n: ws.table(t) for n, t in schemas.SUMMARY_TABLES.items()},
-        collected_table=ws.table("twitter"),
-        quarantine_table=ws.table("quarantine"),
-        run_log=ws.table("run_log"),
-        run_id="2019-12-31",
-    )
-    first = rows_of(run_daily(**args))
-    facts = spark.table(fact).count()
-    again = rows_of(run_daily(**args))
+    run = dict(database=ws.database, month=11, limit=5)
+    first = rows_of(tasks.daily_refresh_run(spark, sf001, run_id="monday", **run))
+    facts = rows_of(spark.table(ws.table("sales")))
+    assert len(first) <= 5
+    again = rows_of(tasks.daily_refresh_run(spark, sf001, run_id="monday", **run))
     assert sorted(first, key=repr) == sorted(again, key=repr)
-    assert spark.table(fact).count() == facts
     assert spark.table(ws.table("twitter")).count() == len(first)
-    lm = spark.table(ws.table(schemas.SUMMARY_TABLES["line_month"]))
-    assert sorted(rows_of(lm), key=repr) == sorted(rows_of(consolidate.units_by_line_month(spark.table(fact), False)), key=repr)
+    tasks.daily_refresh_run(spark, sf001, run_id="tuesday", **run)
+    assert sorted(rows_of(spark.table(ws.table("sales"))), key=repr) == sorted(facts, key=repr)
+    history = {r["files_loaded"] > 0: r for r in daily.run_history(spark, ws).collect()}
+    assert history[True]["rows_loaded"] == tasks.workbook_folder_ingest(spark, sf001).count()
+    assert history[False]["rows_loaded"] == 0
+
+
+def test_a_stopped_daily_load_is_finished_by_the_next_run(spark, sf001, monkeypatch):
+    ws = Workspace(spark, "t_daily_stop")
+    append = store.append
+
+    def stop_after_the_write(df, table):
+        if table == ws.table(daily.RUN_LOG) and df.first()["step"] == "load":
+            raise KeyboardInterrupt
+        append(df, table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "append", stop_after_the_write)
+        with pytest.raises(KeyboardInterrupt):
+            tasks.daily_refresh_run(spark, sf001, database=ws.database, run_id="monday")
+    tasks.daily_refresh_run(spark, sf001, database=ws.database, run_id="tuesday")
+    loaded = spark.table(ws.table("sales")).where("load_batch <> 'initial'").count()
+    assert loaded == tasks.workbook_folder_ingest(spark, sf001).count()
+
+
+def test_an_empty_rerun_of_a_date_removes_its_rows(spark):
+    ws = Workspace(spark, "t_dated")
+    sales = fixtures.sales(spark)
+    for day in ("2021-01-01", "2021-01-02"):
+        refresh.refresh_dated_snapshot(sales, "line_month", ws.table("dated"), day)
+    refresh.refresh_dated_snapshot(sales.limit(0), "line_month", ws.table("dated"), "2021-01-01")
+    assert [str(r[0]) for r in spark.table(ws.table("dated")).select("run_date").distinct().collect()] == ["2021-01-02"]
+
+
+def test_post_archive_with_a_renamed_field_is_refused(spark, sf001, tmp_path):
+    posts = tables.posts(spark, sf001).limit(5)
+    posts.write.parquet(str(tmp_path / "posts" / "good"))
+    posts.withColumnRenamed("lang", "language").coalesce(1).write.parquet(str(tmp_path / "posts" / "renamed"))
+    table = Workspace(spark, "t_archive").table("posts")
+    with pytest.raises(ValueError, match="renamed.*lang"):
+        archive.load_post_archive(spark, str(tmp_path / "posts" / "*"), table)
+    assert not store.exists(spark, table)
+    assert archive.load_post_archive(spark, str(tmp_path / "posts" / "good"), table).count() == 5
+
+
+def test_repairing_reloads_twice_removes_nothing_more(spark):
+    ws = Workspace(spark, "t_repair")
+    sales = fixtures.sales(spark)
+    later = sales.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY"))
+    targets = {"line_month": ws.table("lm")}
+    once = repair.repair_reloads(sales.unionByName(later), ws.table("f"), ws.table("removed"), targets)
+    assert sorted(rows_of(once), key=repr) == sorted(rows_of(sales), key=repr)
+    assert spark.table(ws.table("removed")).count() == sales.count()
+    twice = repair.repair_reloads(once, ws.table("f"), ws.table("removed"), targets)
+    assert sorted(rows_of(twice), key=repr) == sorted(rows_of(sales), key=repr)
+    assert spark.table(ws.table("removed")).count() == sales.count()
+
+
+def test_archiving_workbook_rows_again_adds_nothing(spark, sf001, tmp_path):
+    location = str(tmp_path / "raw")
+    first = tasks.raw_workbook_archive(spark, sf001, location).count()
+    assert first == tables.workbook_rows(spark, sf001).count()
+    assert tasks.raw_workbook_archive(spark, sf001, location).count() == first
+
+
+def test_a_second_delivery_replaces_a_workbook(spark):
+    ws = Workspace(spark, "t_correct")
+    facts = [("a.xlsx", 1, 10), ("a.xlsx", 2, 20), ("b.xlsx", 1, 30), ("c.xlsx", 1, 40)]
+    schema = "source_file string, source_row int, QTD_VENDA long"
+    store.append(spark.createDataFrame(facts, schema), ws.table("f"))
+    delivered = spark.createDataFrame([("a.xlsx",), ("b.xlsx",)], "path string")
+    for _ in range(2):
+        ingest.replace_workbooks(delivered, spark.createDataFrame([("a.xlsx", 2, 21)], schema), ws.table("f"))
+        assert sorted(rows_of(spark.table(ws.table("f")))) == [("a.xlsx", 2, 21), ("c.xlsx", 1, 40)]
 
 
 def test_refresh_returns_the_snapshot_in_order(spark):

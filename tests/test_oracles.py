@@ -66,6 +66,11 @@ CASES = [
     (estimates.line_month_forecast, estimates.LINE_MONTH_FORECAST_SQL),
     (tasks.refresh_all_summaries, tasks.REFRESH_ALL_SUMMARIES_SQL),
     (tasks.collect_top_line_posts, post_plans.COLLECT_TOP_LINE_POSTS_SQL),
+    (sales_plans.sales_by_store_month, sales_plans.SALES_BY_STORE_MONTH_SQL),
+    (post_plans.line_post_words, post_plans.LINE_POST_WORDS_SQL),
+    (tasks.reloaded_sales_repair, tasks.RELOADED_SALES_REPAIR_SQL),
+    (tasks.raw_workbook_archive, tasks.RAW_WORKBOOK_ARCHIVE_SQL),
+    (tasks.daily_refresh_run, tasks.DAILY_REFRESH_RUN_SQL),
     (tasks.post_archive_load, tasks.POST_ARCHIVE_LOAD_SQL),
 ]
 

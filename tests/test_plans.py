@@ -6,11 +6,11 @@ import contextlib
 import io
 import re
 
-from tests.conftest import rows_of
+from varejo.operators import posts
 from varejo.plans import posts as post_plans
 from varejo.plans import sales as sales_plans
 from varejo.plans import workbooks as workbook_plans
-from varejo.jobs import tasks
+from varejo.sources import tables
 
 
 def formatted(df) -> str:
@@ -63,16 +63,21 @@ def test_no_python_evaluation(spark, sf001):
 
 def test_all_summaries_scan_the_facts_once(spark, sf001):
     from varejo.operators import consolidate
-    from varejo.sources import tables
 
     text = formatted(consolidate.all_summaries(tables.sales(spark, sf001)))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
     assert "Expand" in text
 
 
-def test_collection_broadcasts_the_one_row_term(spark, sf001):
-    rows = tasks.collect_top_line_posts(spark, sf001)
-    assert len(rows_of(rows)) <= 50
+def test_texts_of_a_few_posts_do_not_shuffle_the_lookup(spark, sf001):
+    few = tables.posts(spark, sf001).select("id", "text").limit(50).checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = formatted(posts.with_full_text(few, posts.texts_of_few(few, tables.post_texts(spark, sf001))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
 
 
 def test_newest_posts_are_a_top_k_over_a_broadcast_term(spark, sf001):
@@ -94,7 +99,6 @@ def test_top_line_of_month_reads_only_the_month(spark, sf001):
 def test_incremental_refresh_prunes_by_load_time(spark, sf001):
     from varejo.jobs import merge
     from varejo.jobs.workspace import Workspace
-    from varejo.sources import tables
 
     ws = Workspace(spark, "t_prune")
     sales = tables.sales(spark, sf001)

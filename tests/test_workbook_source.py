@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from tests.xlsx import write_workbook
 from varejo.operators import workbooks as W
 from varejo.sources import workbooks as source
@@ -108,3 +110,16 @@ def test_rows_without_a_number_follow_each_other(tmp_path):
             bare.writestr(name, re.sub(rb'<row r="\d+">', b"<row>", book.read(name)))
     contents = [(tmp_path / name).read_bytes() for name in ("a.xlsx", "b.xlsx")]
     assert decode_workbook(contents[0]) == decode_workbook(contents[1])
+
+
+def test_dates_counted_from_1904(spark, tmp_path):
+    path = str(tmp_path / "mac.xlsx")
+    write_workbook(path, [("V", [HEADER, [1, "A", 1, "B", 43800 - 1462, 1], [1, "A", 1, "B", "05/12/2019", 1]])], date1904=True)
+    rows = source.read_cells(spark, str(tmp_path)).orderBy("row_num").collect()
+    assert [r.DATA_VENDA for r in rows] == ["43800", "05/12/2019"]
+
+
+def test_hidden_workbook_names_are_reported(spark, tmp_path):
+    write_workbook(str(tmp_path / "_vendas.xlsx"), [("V", [HEADER])])
+    with pytest.raises(ValueError, match="_vendas.xlsx"):
+        source.read_listing(spark, str(tmp_path))

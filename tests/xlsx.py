@@ -18,7 +18,7 @@ def _col(i: int) -> str:
     return name
 
 
-def write_workbook(path: str, sheets: list[tuple[str, list[list]]], inline: bool = False) -> None:
+def write_workbook(path: str, sheets: list[tuple[str, list[list]]], inline: bool = False, date1904: bool = False) -> None:
     """Write sheets of rows; numbers become numeric cells, text shared or inline strings."""
     strings: list[str] = []
     index: dict[str, int] = {}
@@ -51,9 +51,10 @@ def write_workbook(path: str, sheets: list[tuple[str, list[list]]], inline: bool
         f'<Relationship Id="rId{n}" Type="{_R}/worksheet" Target="worksheets/sheet{n}.xml"/>'
         for n in range(1, len(sheets) + 1)
     )
+    dates = '<workbookPr date1904="1"/>' if date1904 else ""
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("[Content_Types].xml", '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>')
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_NS}" xmlns:r="{_R}"><sheets>{sheet_list}</sheets></workbook>')
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_NS}" xmlns:r="{_R}">{dates}<sheets>{sheet_list}</sheets></workbook>')
         z.writestr(
             "xl/_rels/workbook.xml.rels",
             f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>',

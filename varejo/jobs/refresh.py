@@ -42,12 +42,12 @@ def refresh_all(sales: DataFrame, tables: Mapping[str, str], mode: str = "append
 def refresh_dated_snapshot(sales: DataFrame, name: str, table: str, run_date: str) -> DataFrame:
     """Store one day's summary under its ``run_date``, replacing only that date.
 
-    The table is partitioned by ``run_date``; dynamic partition overwrite rewrites
-    the run's date and leaves every other date untouched, so rerunning a day is
+    The table is partitioned by ``run_date``; the run's date is rewritten, also by an
+    empty summary, and every other date stays untouched, so rerunning a day is
     idempotent.
     """
     snapshot = consolidate.summary(sales, name, sort=False).select(
         F.lit(run_date).cast("date").alias("run_date"), "*"
     )
-    store.replace_partitions(snapshot, table, "run_date")
+    store.replace_partition(snapshot, table, "run_date", run_date)
     return snapshot

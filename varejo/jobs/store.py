@@ -86,3 +86,14 @@ def replace_partitions(df: DataFrame, table: str, partition: str) -> None:
         df.select(*cols).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
+
+
+def replace_partition(df: DataFrame, table: str, partition: str, value: str) -> None:
+    """Replace the rows of one partition; without new rows the partition ends up empty."""
+    spark = df.sparkSession
+    if not exists(spark, table):
+        df.limit(0).write.format("parquet").partitionBy(partition).saveAsTable(table)
+    cols = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != partition)
+    spark.sql(
+        f"INSERT OVERWRITE {table} PARTITION ({partition} = '{value}') SELECT {cols} FROM {{rows}}", rows=df
+    )

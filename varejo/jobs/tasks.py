@@ -7,13 +7,16 @@ returns what the job stored or reported.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from varejo import schemas
-from varejo.jobs import archive, ingest, lifecycle, refresh, store
+from varejo.jobs import archive, daily, ingest, lifecycle, refresh, repair, store
 from varejo.jobs.collect import collect_posts
 from varejo.jobs.workspace import Workspace
 from varejo.operators import workbooks
+from varejo.plans.posts import COLLECT_TOP_LINE_POSTS_SQL
 from varejo.plans.sales import (
     DEFAULT_LANG,
     DEFAULT_LIMIT,
@@ -22,6 +25,7 @@ from varejo.plans.sales import (
     DEFAULT_SUFFIX,
     DEFAULT_YEAR,
 )
+from varejo.plans.workbooks import WORKBOOK_FOLDER_INGEST_SQL
 from varejo.sources import tables
 
 
@@ -131,6 +135,63 @@ def post_archive_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.load_post_archive(spark, tables.table_path(tables_dir, "posts"), ws.table("posts"))
 
 
+def raw_workbook_archive(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Archive the raw rows of all landed workbooks at ``location`` and return the archive."""
+    location = location or Workspace(spark, "raw_archive").path("workbook_rows")
+    files, rows = tables.workbook_files(spark, tables_dir), tables.workbook_rows(spark, tables_dir)
+    return archive.archive_workbook_rows(files, rows, location)
+
+
+def reloaded_sales_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take later loads of the same sales out of the facts and refresh the summaries."""
+    ws = Workspace(spark, "repair")
+    targets = {name: ws.table(t) for name, t in schemas.SUMMARY_TABLES.items()}
+    sales = tables.sales(spark, tables_dir)
+    return repair.repair_reloads(sales, ws.table(schemas.SALES_TABLE), ws.table("sales_reloaded"), targets)
+
+
+def daily_refresh_run(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int = DEFAULT_YEAR,
+    month: int = DEFAULT_MONTH,
+    suffix: str = DEFAULT_SUFFIX,
+    separator: str = DEFAULT_SEPARATOR,
+    lang: str = DEFAULT_LANG,
+    limit: int = DEFAULT_LIMIT,
+    mode: str = "append",
+    database: str | None = None,
+    run_id: str | None = None,
+    run_at: dt.datetime | None = None,
+) -> DataFrame:
+    """The daily run: load new workbooks, refresh the summaries, collect posts for the top line.
+
+    Pass the same ``database`` every day: a workbook loaded by an earlier run is not loaded
+    again.  Without one, the run starts from ``vendas`` in a new database.
+    """
+    ws = Workspace(spark, "daily", database)
+    daily.start_facts(tables.sales(spark, tables_dir), ws)
+    return daily.run_daily(
+        ws,
+        tables.workbook_files(spark, tables_dir),
+        tables.workbook_rows(spark, tables_dir),
+        tables.posts(spark, tables_dir),
+        tables.post_texts(spark, tables_dir),
+        run_id, run_at, year, month, suffix, separator, lang, limit, mode,
+    )
+
+
+def daily_run_history(
+    spark: SparkSession, tables_dir: str, run_times: str = "2020-01-01T03:00Z,2021-02-01T03:00Z,2021-02-02T03:00Z"
+) -> DataFrame:
+    """Start the daily run at each of the comma-separated times and report what each run did."""
+    ws = Workspace(spark, "daily_history")
+    for time in run_times.split(","):
+        run_at = dt.datetime.fromisoformat(time)
+        daily_refresh_run(spark, tables_dir, database=ws.database, run_id=time, run_at=run_at)
+    return daily.run_history(spark, ws)
+
+
 def fact_table_lifecycle(spark: SparkSession, tables_dir: str, drop: str | None = None) -> DataFrame:
     """Create a namespace and the five typed empty tables, describe them, drop one on request.
 
@@ -186,3 +247,19 @@ SELECT table_name, CAST(position AS INTEGER) AS position, column_name, data_type
     ('sales_consolidated_linha_ano_mes', 4, 'QTD_VENDA', 'bigint', true)
 ) AS t(table_name, position, column_name, data_type, nullable)
 """
+
+# The default collection over the stored sales plus the rows the run loads from workbooks.
+DAILY_REFRESH_RUN_SQL = COLLECT_TOP_LINE_POSTS_SQL.replace("FROM vendas", f"""FROM (
+  SELECT ID_MARCA, MARCA, ID_LINHA, LINHA, DATA_VENDA, QTD_VENDA FROM vendas
+  UNION ALL SELECT ID_MARCA, MARCA, ID_LINHA, LINHA, DATA_VENDA, QTD_VENDA FROM ({WORKBOOK_FOLDER_INGEST_SQL}))""")
+
+RELOADED_SALES_REPAIR_SQL = """
+SELECT * FROM vendas QUALIFY loaded_at = min(loaded_at) OVER (
+  PARTITION BY ID_MARCA, MARCA, ID_LINHA, LINHA, DATA_VENDA, QTD_VENDA, source_file)
+"""
+
+RAW_WORKBOOK_ARCHIVE_SQL = """
+SELECT r.*, f.modified_at, CAST(year(f.modified_at) AS INTEGER) AS ANO, CAST(month(f.modified_at) AS INTEGER) AS MES,
+       CAST(nullif(list_position(f.sheets, r.sheet), 0) AS INTEGER) AS sheet_position
+FROM workbook_rows r LEFT JOIN workbook_files f ON r.path = f.path
+"""

@@ -69,6 +69,18 @@ def summary(sales: DataFrame, name: str, sort: bool = True) -> DataFrame:
     return ordered(result, name) if sort else result
 
 
+def units_by_store_month(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Units per store and month; files without a listed store give a NULL store.
+
+    Sales are summed per file first, so a file with very many rows joins as one row a month.
+    """
+    per_file = units_by(sales, ["source_file", "ANO", "MES"])
+    listed = per_file.join(stores.select("source_file", "ID_LOJA"), "source_file", "left")
+    keys = ["ID_LOJA", "ANO", "MES"]
+    totals = listed.groupBy(*keys).agg(F.sum("QTD_VENDA").alias("QTD_VENDA"))
+    return totals.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def units_by_month(sales: DataFrame, sort: bool = True) -> DataFrame:
     return summary(sales, "year_month", sort)
 

@@ -111,6 +111,14 @@ def with_full_text(hits: DataFrame, texts: DataFrame) -> DataFrame:
     ).drop("_full_text")
 
 
+def texts_of_few(few: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lookup rows of a capped top-n, so that the whole lookup is scanned but not shuffled.
+
+    Both broadcasts hold at most one row per post of ``few``.
+    """
+    return F.broadcast(texts.join(F.broadcast(few.select("id")), "id", "left_semi"))
+
+
 def carry_forward_full_text(ranked: DataFrame, texts: DataFrame) -> DataFrame:
     """Full text of each ranked post, or else the nearest earlier post's full text.
 
@@ -120,7 +128,8 @@ def carry_forward_full_text(ranked: DataFrame, texts: DataFrame) -> DataFrame:
     NULL when none does.  The input is a
     capped top-n, so the single ordered window is bounded by n rows.
     """
-    lookup = texts.select("id", "full_text")
+    ranked = ranked.checkpoint()
+    lookup = texts_of_few(ranked, texts).select("id", "full_text")
     joined = ranked.join(lookup, "id", "left")
     w = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.last("full_text", ignorenulls=True).over(w)
@@ -196,11 +205,32 @@ def collected_rows(
     has none) and flattened to the six stored columns.
     """
     hits = top_line_matches(top_line, posts, suffix, separator, lang)
-    # Flatten before removing copies, so the de-duplication aggregates flat
-    # columns with a hash aggregate instead of sorting nested structs.
+    # Flatten before removing copies, so the de-duplication moves six flat columns
+    # instead of nested structs.
     flat = flatten(hits, keep_id=True).withColumnRenamed("date", "created_at").dropDuplicates(["id"])
-    taken = newest(flat, limit)
-    full = with_full_text(taken, texts)
+    taken = newest(flat, limit).checkpoint()
+    full = with_full_text(taken, texts_of_few(taken, texts))
     return full.select(
         "user_name", "user_location", "user_verified", F.col("created_at").alias("date"), "text", "source"
     )
+
+
+def typical_words(posts: DataFrame, texts: DataFrame, terms: DataFrame, lang: str) -> DataFrame:
+    """Words of the posts that match each line's term, and how typical of the line they are.
+
+    ``terms`` has one row per ``LINHA`` with its ``term``.  ``lift`` divides a word's share of
+    the line's posts by its share of all posts in the language.  The words of the term itself
+    are left out.
+    """
+    matches = search_many(posts, terms, lang, keep=()).select("LINHA", "term", "id").checkpoint()
+    said = with_full_text(distinct_posts(in_language(posts, lang).select("id", "text")), texts)
+    said = said.select("id", F.array_distinct(words("text")).alias("words")).checkpoint()
+    everywhere = said.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("all"))
+    line_posts = matches.groupBy("LINHA").agg(F.count(F.lit(1)).alias("line_posts"))
+    own = F.array_except("words", words("term"))
+    counts = matches.join(said, "id").select("LINHA", F.explode(own).alias("word"))
+    counts = counts.groupBy("LINHA", "word").agg(F.count(F.lit(1)).alias("posts"))
+    share = F.col("all") / F.lit(said.count())
+    return counts.join(line_posts, "LINHA").join(everywhere, "word").select(
+        "LINHA", "word", "posts", "line_posts", (F.col("posts") / F.col("line_posts") / share).alias("lift")
+    )

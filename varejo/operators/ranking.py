@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varejo.functions.calendar import month_index
+from varejo.functions.calendar import month_index, month_of, year_of
 
 
 def _best_first(key: str):
@@ -95,3 +95,49 @@ def top_k_per_month(summary: DataFrame, key: str, k: int) -> DataFrame:
     dated = summary.where(F.col("ANO").isNotNull() & F.col("MES").isNotNull())
     ranked = dated.withColumn("position", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("position") <= k).select("ANO", "MES", "position", key, "QTD_VENDA")
+
+
+def _beats(total, name, other_total, other_name):
+    """Whether a summary row ranks before another, in the order of :func:`_best_first`."""
+    larger = (total > other_total) | (total.isNotNull() & other_total.isNull())
+    first = (name < other_name) | (name.isNotNull() & other_name.isNull())
+    return F.coalesce(larger, F.lit(False)) | (total.eqNullSafe(other_total) & F.coalesce(first, F.lit(False)))
+
+
+def deciding_rows(sales: DataFrame) -> DataFrame:
+    """How many single sale rows decide each month's best-selling line, and the largest of them.
+
+    A row decides when the month would have another winner, or none, without it.  Equal
+    quantities of a line and month are tried once and counted as often as they occur, and
+    a month's other lines matter only through the best of them.
+    """
+    keys = ["ANO", "MES", "LINHA"]
+    dated = sales.where(F.col("DATA_VENDA").isNotNull())
+    month = [year_of("DATA_VENDA").alias("ANO"), month_of("DATA_VENDA").alias("MES")]
+    amounts = dated.groupBy(*month, "LINHA", F.col("QTD_VENDA").alias("amount")).agg(F.count(F.lit(1)).alias("n"))
+    line = Window.partitionBy(*keys)
+    amounts = amounts.select(
+        *keys, "amount", "n",
+        F.sum(F.col("amount") * F.col("n")).over(line).alias("QTD_VENDA"),
+        F.sum("n").over(line).alias("rows"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("n"))).over(line).alias("filled"),
+    ).checkpoint()
+
+    order = Window.partitionBy("ANO", "MES").orderBy(*_best_first("LINHA"))
+    best = amounts.select(*keys, "QTD_VENDA").distinct().select(
+        "ANO", "MES", F.col("LINHA").alias("top"), F.col("QTD_VENDA").alias("top_total"),
+        F.row_number().over(order).alias("position"),
+        F.lead(F.struct("LINHA", "QTD_VENDA")).over(order).alias("next"),
+    ).where((F.col("position") == 1) & F.col("top").isNotNull())
+
+    left = F.when(F.col("amount").isNull(), F.col("QTD_VENDA")).when(
+        F.col("filled") > 1, F.col("QTD_VENDA") - F.col("amount")
+    )
+    gone = F.col("rows") == 1
+    overtaken = F.col("next").isNotNull() & _beats(F.col("next.QTD_VENDA"), F.col("next.LINHA"), left, F.col("LINHA"))
+    overtakes = ~gone & _beats(left, F.col("LINHA"), F.col("top_total"), F.col("top"))
+    decides = F.when(F.col("LINHA").eqNullSafe(F.col("top")), gone | overtaken).otherwise(overtakes)
+    return amounts.join(best, ["ANO", "MES"]).groupBy("ANO", "MES", F.col("top").alias("LINHA")).agg(
+        F.sum(F.when(decides, F.col("n")).otherwise(0)).alias("deciding_rows"),
+        F.max(F.when(decides, F.col("amount"))).alias("largest"),
+    )

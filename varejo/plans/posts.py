@@ -313,3 +313,32 @@ SELECT LINHA, CAST(row_number() OVER (PARTITION BY LINHA ORDER BY created_at DES
        id, created_at
 FROM m QUALIFY rank <= 50
 """
+
+
+def line_post_words(
+    spark: SparkSession,
+    tables_dir: str,
+    suffix: str = DEFAULT_SUFFIX,
+    separator: str = DEFAULT_SEPARATOR,
+    lang: str = DEFAULT_LANG,
+) -> DataFrame:
+    """What people write about each product line: words of its posts and their lift."""
+    lines = tables.sales(spark, tables_dir).where(F.col("LINHA").isNotNull())
+    terms = P.terms_for(lines.select(F.lower("LINHA").alias("LINHA")).distinct(), "LINHA", suffix, separator)
+    return P.typical_words(tables.posts(spark, tables_dir), tables.post_texts(spark, tables_dir), terms, lang)
+
+
+LINE_POST_WORDS_SQL = f"""
+WITH l AS (SELECT DISTINCT lower(LINHA) AS LINHA FROM vendas WHERE LINHA IS NOT NULL),
+p AS (SELECT DISTINCT id, text FROM posts WHERE lang = 'pt'),
+m AS (SELECT l.LINHA, p.id FROM l JOIN p ON {_duck_match("l.LINHA || 'Loja'", "p.text")}),
+w AS (SELECT DISTINCT p.id, unnest({_duck_words("coalesce(t.full_text, p.text)")}) AS word
+      FROM p LEFT JOIN post_texts t ON p.id = t.id),
+a AS (SELECT word, count(*) / (SELECT count(*) FROM p) AS share FROM w GROUP BY word),
+n AS (SELECT LINHA, count(*) AS line_posts FROM m GROUP BY LINHA)
+SELECT LINHA, word, count(*) AS posts, any_value(line_posts) AS line_posts,
+       count(*) / any_value(line_posts) / any_value(share) AS lift
+FROM m JOIN w USING (id) JOIN n USING (LINHA) JOIN a USING (word)
+WHERE NOT list_contains({_duck_words("LINHA || 'Loja'")}, word)
+GROUP BY LINHA, word
+"""

@@ -355,3 +355,21 @@ SELECT a.MARCA, a.ANO, a.MES, a.QTD_VENDA, b.QTD_VENDA AS previous, a.QTD_VENDA
 FROM s a LEFT JOIN s b
   ON a.MARCA = b.MARCA AND a.ANO * 12 + a.MES - 1 = b.ANO * 12 + b.MES
 """
+
+
+def sales_by_store_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per store, year and month; the store is the one listed for the row's workbook."""
+    return consolidate.units_by_store_month(tables.sales(spark, tables_dir), tables.workbook_stores(spark, tables_dir))
+
+
+SALES_BY_STORE_MONTH_SQL = """
+SELECT s.ID_LOJA, CAST(year(DATA_VENDA) AS INTEGER) AS ANO, CAST(month(DATA_VENDA) AS INTEGER) AS MES,
+       CAST(sum(QTD_VENDA) AS BIGINT) AS QTD_VENDA
+FROM vendas v LEFT JOIN workbook_stores s ON v.source_file = s.source_file
+GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST
+"""
+
+
+def top_line_deciding_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale rows without which a month's best-selling line would be another one."""
+    return ranking.deciding_rows(tables.sales(spark, tables_dir))

@@ -161,3 +161,21 @@ WORKBOOK_ROW = T.StructType(
     ]
     + [T.StructField(c, T.StringType()) for c in FACT_COLUMNS]
 )
+
+# One row per daily run: what it loaded, the best line it found and the posts it collected.
+RUN_HISTORY = T.StructType(
+    [
+        T.StructField("run_at", T.TimestampType()),
+        T.StructField("files_loaded", T.LongType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("rows_rejected", T.LongType()),
+        T.StructField("fact_rows", T.LongType()),
+        T.StructField("LINHA", T.StringType()),
+        T.StructField("posts_collected", T.LongType()),
+    ]
+)
+
+# The store that each workbook comes from.
+WORKBOOK_STORE = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("ID_LOJA", T.LongType())]
+)

@@ -1,8 +1,8 @@
 """Readers of the input tables, each with its declared schema.
 
 A table is one Parquet dataset ``<name>.parquet`` inside a tables folder.  Reading
-with the declared schema (instead of inferring it) makes a file whose columns do
-not fit fail the read, naming the file.
+with the declared schema (instead of inferring it) makes a file whose column types do
+not fit fail the read, naming the file; a column missing from a file is read as NULL.
 """
 
 from __future__ import annotations
@@ -47,3 +47,8 @@ def workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell text of the data rows of every sheet of the readable workbooks."""
     return read_table(spark, tables_dir, "workbook_rows", schemas.WORKBOOK_ROW)
+
+
+def workbook_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store that each workbook comes from."""
+    return read_table(spark, tables_dir, "workbook_stores", schemas.WORKBOOK_STORE)

@@ -7,8 +7,8 @@ parallel.  The results have the shapes of ``schemas.WORKBOOK_FILE`` and
 real folders and landed tables alike.
 
 Notes on the scan: the folder's own files are read (``recursive=True`` reads
-sub-folders too); Spark's file sources skip names starting with ``_`` or ``.``
-and list no folder entries; ``~$`` lock files are listed.  One
+sub-folders too); ``~$`` lock files are listed, folders are not.  Spark's file sources
+skip names starting with ``_`` or ``.``, so a folder holding such a workbook is refused.  One
 workbook is decoded by one task and each row carries a whole file, so cap the
 Arrow batches handed to Python by size (``spark.sql.execution.arrow.maxBytesPerBatch``,
 set by :func:`varejo.session.build_session`).
@@ -21,6 +21,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -34,6 +35,8 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+_NUMBER = re.compile(r"[0-9]+(\.[0-9]+)?")
+_DAYS_1900_TO_1904 = 1462
 
 
 def _column_index(letters: str) -> int:
@@ -61,6 +64,19 @@ def _sheet_parts(book: zipfile.ZipFile) -> list[tuple[str, str]]:
     return parts
 
 
+def _counts_days_from_1904(content: bytes) -> bool:
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        properties = ElementTree.fromstring(book.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    return properties is not None and properties.get("date1904") in ("1", "true")
+
+
+def _from_1900(serial: str | None) -> str | None:
+    """A day number of a workbook that counts from 1904, as counted from 1900; other text stays."""
+    if serial is None or not _NUMBER.fullmatch(serial):
+        return serial
+    return str(Decimal(serial) + _DAYS_1900_TO_1904)
+
+
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in book.namelist():
         return []
@@ -115,6 +131,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(batch["path"], batch["content"]):
             try:
                 _, rows = decode_workbook(bytes(content))
+                shifted = _counts_days_from_1904(bytes(content))
             except (zipfile.BadZipFile, KeyError, ElementTree.ParseError) as err:
                 raise ValueError(f"cannot read workbook {path}: {err}") from err
             headers: dict[str, dict[str, int]] = {}
@@ -131,7 +148,10 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     headers[sheet] = named
                     continue
                 where = headers[sheet]
-                out.append([path, sheet, num] + [cells.get(where[c]) if c in where else None for c in fact])
+                values = {c: cells.get(where[c]) if c in where else None for c in fact}
+                if shifted:
+                    values["DATA_VENDA"] = _from_1900(values["DATA_VENDA"])
+                out.append([path, sheet, num, *values.values()])
         yield pd.DataFrame(out, columns=["path", "sheet", "row_num"] + fact)
 
 
@@ -156,7 +176,18 @@ def _decode_meta(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _refuse_hidden_workbooks(spark: SparkSession, folder: str) -> None:
+    """Fail when the folder holds workbooks whose names Spark's file sources skip."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(folder, "[_.]*.[xX][lL][sS][xX]")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    names = sorted(entry.getPath().getName() for entry in found or [])
+    if names:
+        raise ValueError(f"rename these workbooks in {folder}, Spark skips names starting with _ or a dot: {names}")
+
+
 def _scan(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
+    _refuse_hidden_workbooks(spark, folder)
     return spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
 
 
