@@ -166,8 +166,8 @@ def daily_refresh_run(
 ) -> DataFrame:
     """The daily run: load new workbooks, refresh the summaries, collect posts for the top line.
 
-    Pass the same ``database`` every day: a workbook loaded by an earlier run is not loaded
-    again.  Without one, the run starts from ``vendas`` in a new database.
+    Pass the same ``database`` of a lasting catalog every day: a workbook loaded by an
+    earlier run is not loaded again.  Without one, the run starts from ``vendas`` in a new database.
     """
     ws = Workspace(spark, "daily", database)
     daily.start_facts(tables.sales(spark, tables_dir), ws)
