@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
-
 from tests.xlsx import write_workbook
+from varejo.jobs import ingest
+from varejo.jobs.workspace import Workspace
 from varejo.operators import workbooks as W
 from varejo.sources import workbooks as source
 
@@ -65,7 +65,6 @@ def test_listing_and_cells(spark, tmp_path):
 
 def test_streaming_folder_ingest_picks_up_new_files_once(spark, tmp_path):
     from tests.conftest import rows_of
-    from varejo.jobs.workspace import Workspace
     from varejo.streaming import workbooks as streams
 
     folder = make_folder(str(tmp_path))
@@ -119,7 +118,19 @@ def test_dates_counted_from_1904(spark, tmp_path):
     assert [r.DATA_VENDA for r in rows] == ["43800", "05/12/2019"]
 
 
-def test_hidden_workbook_names_are_reported(spark, tmp_path):
-    write_workbook(str(tmp_path / "_vendas.xlsx"), [("V", [HEADER])])
-    with pytest.raises(ValueError, match="_vendas.xlsx"):
-        source.read_listing(spark, str(tmp_path))
+def test_names_that_spark_skips_are_read(spark, tmp_path):
+    folder = make_folder(str(tmp_path))
+    os.makedirs(f"{folder}/_old")
+    for name in ("_vendas.xlsx", ".x y#%20.xlsx", "_old/z.xlsx"):
+        write_workbook(f"{folder}/{name}", [("V", [HEADER, [1, name, 1, "B", 43800, 1]])])
+    listing = W.classify(source.read_listing(spark, folder))
+    assert {r.name for r in listing.where("kind = 'workbook'").collect()} == {"a.xlsx", "B.XLSX", "_vendas.xlsx", ".x y#%20.xlsx"}
+
+    ws = Workspace(spark, "t_hidden")
+    facts = ingest.ingest_folder(spark, folder, ws.table("facts"), ws.table("quarantine"), ws.table("rejected"))
+    found = {r.source_file: r.MARCA for r in facts.collect()}
+    assert found == {
+        "/a.xlsx": "ALFA", "/B.XLSX": "Céu Anil",
+        "/_vendas.xlsx": "_vendas.xlsx", "/.x y#%20.xlsx": ".x y#%20.xlsx", "/_old/z.xlsx": "_old/z.xlsx",
+    }
+    assert [r.path for r in spark.table(ws.table("rejected")).collect()] == ["/c.xlsx"]

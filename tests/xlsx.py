@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zipfile
+from decimal import Decimal
 from xml.sax.saxutils import escape
 
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -18,8 +19,8 @@ def _col(i: int) -> str:
     return name
 
 
-def write_workbook(path: str, sheets: list[tuple[str, list[list]]], inline: bool = False, date1904: bool = False) -> None:
-    """Write sheets of rows; numbers become numeric cells, text shared or inline strings."""
+def write_workbook(path, sheets: list[tuple[str, list[list]]], inline: bool = False, date1904: bool = False) -> None:
+    """Write sheets of rows to a path or binary file; numbers become numeric cells, text shared or inline strings."""
     strings: list[str] = []
     index: dict[str, int] = {}
     parts = {}
@@ -31,7 +32,7 @@ def write_workbook(path: str, sheets: list[tuple[str, list[list]]], inline: bool
                 ref = f"{_col(c)}{r}"
                 if value is None:
                     continue
-                if isinstance(value, (int, float)):
+                if isinstance(value, (int, float, Decimal)):
                     cells.append(f'<c r="{ref}"><v>{value}</v></c>')
                 elif inline:
                     cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{escape(value)}</t></is></c>')

@@ -8,7 +8,7 @@ real folders and landed tables alike.
 
 Notes on the scan: the folder's own files are read (``recursive=True`` reads
 sub-folders too); ``~$`` lock files are listed, folders are not.  Spark's file sources
-skip names starting with ``_`` or ``.``, so a folder holding such a workbook is refused.  One
+skip names starting with ``_`` or ``.``; Python tasks read those files instead.  One
 workbook is decoded by one task and each row carries a whole file, so cap the
 Arrow batches handed to Python by size (``spark.sql.execution.arrow.maxBytesPerBatch``,
 set by :func:`varejo.session.build_session`).
@@ -25,17 +25,20 @@ from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varejo import schemas
 from varejo.functions.files import entry_kind
+from varejo.sources.storage import locate, qualified
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
-_NUMBER = re.compile(r"[0-9]+(\.[0-9]+)?")
+_NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 _DAYS_1900_TO_1904 = 1462
 
 
@@ -155,40 +158,70 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "sheet", "row_num"] + fact)
 
 
+def sheets_and_header(content: bytes) -> tuple[list[str], list[str]]:
+    """Sheet names in order and the first row of the first sheet; no further row is read."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        parts = _sheet_parts(book)
+        rows = _rows(book, parts[0][1], _shared_strings(book)) if parts else iter(())
+        _, cells = next(rows, (0, {}))
+        return [name for name, _ in parts], [text for _, text in sorted(cells.items())]
+
+
 def _decode_meta(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sheets, headers = [], []
+        found = []
         for content in batch["content"]:
             try:
-                names, rows = decode_workbook(bytes(content))
+                found.append(sheets_and_header(bytes(content)))
             except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
-                sheets.append(None)
-                headers.append(None)
-                continue
-            first = [cells for sheet, _, cells in rows if sheet == names[0]][:1] if names else []
-            header = [text for _, text in sorted(first[0].items())] if first else []
-            sheets.append(names)
-            headers.append(header)
-        yield pd.DataFrame({"path": batch["path"], "sheets": sheets, "header": headers})
+                found.append((None, None))
+        yield pd.DataFrame({"path": batch["path"], "sheets": [s for s, _ in found], "header": [h for _, h in found]})
 
 
 # Schema of Spark's binaryFile source, for streaming reads of a landing folder.
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _refuse_hidden_workbooks(spark: SparkSession, folder: str) -> None:
-    """Fail when the folder holds workbooks whose names Spark's file sources skip."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(folder, "[_.]*.[xX][lL][sS][xX]")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    names = sorted(entry.getPath().getName() for entry in found or [])
-    if names:
-        raise ValueError(f"rename these workbooks in {folder}, Spark skips names starting with _ or a dot: {names}")
+def _hidden(relative: str) -> bool:
+    """Whether Spark's file sources skip this path below a scanned folder."""
+    return any(
+        part.startswith(".") or part.endswith("._COPYING_") or (part.startswith("_") and "=" not in part)
+        for part in relative.split("/")
+    )
+
+
+def _hidden_paths(spark: SparkSession, folder: str, recursive: bool) -> list[str]:
+    root = qualified(spark, folder)
+    system, base = locate(root + "/")
+    base = base.rstrip("/")
+    entries = system.get_file_info(fs.FileSelector(base, recursive=recursive))
+    below = [entry.path[len(base) + 1:] for entry in entries if entry.type == fs.FileType.File]
+    return sorted(f"{root}/{path}" for path in below if _hidden(path))
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The named files in the columns of Spark's binaryFile source, one at a time."""
+    for batch in batches:
+        for path in batch.column("path").to_pylist():
+            system, inside = locate(path)
+            info = system.get_file_info(inside)
+            with system.open_input_stream(inside) as stream:
+                content = stream.read()
+            columns = [
+                pa.array([path]), pa.array([info.mtime], pa.timestamp("us", "UTC")),
+                pa.array([len(content)], pa.int64()), pa.array([content], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["path", "modificationTime", "length", "content"])
 
 
 def _scan(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
-    _refuse_hidden_workbooks(spark, folder)
-    return spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
+    """All files of the folder, those that Spark's own scan skips included."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
+    hidden = _hidden_paths(spark, folder, recursive)
+    if not hidden:
+        return files
+    names = spark.createDataFrame([(path,) for path in hidden], "path string")
+    return files.unionByName(names.mapInArrow(_read_files, BINARY_FILE))
 
 
 def listing_of(files: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def ingest_folder(
     """Stream workbook files straight from a landing folder into the fact table.
 
     New files are picked up by the ``binaryFile`` stream source (its checkpoint
-    remembers which files were read); each micro-batch is decoded on the
-    executors and written like :func:`ingest`: typed rows to the fact table,
+    remembers which files were read; it skips names starting with ``_`` or ``.``); each
+    micro-batch is decoded once on the executors and written like :func:`ingest`: typed rows to the fact table,
     rows with bad cells to quarantine, unreadable workbooks to the rejected
     list, each as the batch's own partition, so a replayed batch replaces itself.
     """
@@ -73,8 +73,8 @@ def ingest_folder(
 
     def load(files: DataFrame, batch_id: int) -> None:
         pinned = files.checkpoint()
-        listing = workbook_source.listing_of(pinned)
-        cells = workbook_source.cells_of(pinned)
+        listing = workbook_source.listing_of(pinned).checkpoint()
+        cells = workbook_source.cells_of(pinned).checkpoint()
         tag = F.lit(f"{batch_id:012d}").alias("load_batch")
         store.replace_partitions(W.good_rows(listing, cells).select("*", tag), fact_table, "load_batch")
         store.replace_partitions(W.bad_rows(listing, cells).select("*", tag), quarantine_table, "load_batch")
