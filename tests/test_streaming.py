@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -15,6 +16,14 @@ from varejo.streaming import posts as post_streams
 from varejo.streaming import sales as sale_streams
 
 
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave the checkpoint as a stop just before the last batch's commit would."""
+    commits = Path(checkpoint.removeprefix("file:")) / "commits"
+    last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def test_line_month_totals_survive_a_restart(spark):
     ws = Workspace(spark, "t_stream_totals")
     sales = fixtures.sales(spark)
@@ -52,9 +61,13 @@ def test_row_dedup_passes_each_distinct_row_once(spark):
     )
     got = spark.table(ws.table("clean"))
     assert got.count() == 9  # eight distinct golden rows plus the reloaded one
-    # Replaying a batch adds nothing.
-    sale_streams.append_new_distinct_rows(sales, ws.table("clean"))
-    assert got.count() == 9
+    # A stop after the last batch was written, but before it was recorded, replays the batch.
+    forget_last_commit(ws.path("checkpoint"))
+    sale_streams.distinct_rows(
+        sale_streams.read_sales_stream(spark, f"{landing}/*"), ws.table("clean"), ws.path("checkpoint")
+    )
+    spark.catalog.refreshTable(ws.table("clean").replace("`", ""))
+    assert spark.table(ws.table("clean")).count() == 9
 
 
 def test_daily_units_drop_rows_behind_the_watermark(spark):
@@ -101,12 +114,10 @@ def test_hashtag_count_stream(spark):
     posts.where(F.col("id") == 5).coalesce(1).write.parquet(f"{landing}/piece-2")
     for _ in range(2):
         post_streams.hashtag_counts(
-            post_streams.read_post_stream(spark, f"{landing}/*", files_per_batch=1), ws.table("pairs"), ws.path("checkpoint")
+            post_streams.read_post_stream(spark, f"{landing}/*", files_per_batch=1), ws.table("counts"), ws.path("checkpoint")
         )
-    assert rows_of(post_streams.running_hashtag_counts(spark, ws.table("pairs"))) == [("cabelosloja", 1)]
-    # Replaying a recorded batch rewrites the same pairs: counts do not change.
-    post_streams.record_new_hashtag_pairs(fixtures.posts(spark), 0, ws.table("pairs"))
-    assert rows_of(post_streams.running_hashtag_counts(spark, ws.table("pairs"))) == [("cabelosloja", 1)]
+        assert rows_of(spark.table(ws.table("counts"))) == [("cabelosloja", 1)]
+        forget_last_commit(ws.path("checkpoint"))
 
 
 def test_post_stream_reads_json_archives(spark):

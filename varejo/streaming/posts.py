@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from varejo.jobs import store
 from varejo.operators import posts as P
 from varejo.schemas import ARCHIVED_POST
-from varejo.streaming.sinks import run_available
+from varejo.streaming.sinks import append_once, one_copy_per_batch, run_available, upsert_by_key
 
 
 def read_post_stream(spark: SparkSession, path: str, files_per_batch: int = 4, fmt: str = "parquet") -> DataFrame:
@@ -24,76 +23,28 @@ def read_post_stream(spark: SparkSession, path: str, files_per_batch: int = 4, f
     return reader.load(path)
 
 
-def append_new_matches(batch: DataFrame, term: str, lang: str, table: str) -> None:
-    """Append the batch's matching posts whose id the table does not hold yet.
+def search(
+    posts: DataFrame, term: str, lang: str, table: str, checkpoint: str, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Append each newly arriving matching post, once per id, to ``table``.
 
-    Copies of a post are combined on the map side (``dropDuplicates`` by id)
-    before the shuffle; the anti-join against the stored matches makes the
-    append exact across batches and idempotent when a batch is replayed.
+    The matching ids seen so far are the query's checkpointed state.
     """
-    spark = batch.sparkSession
-    hits = P.search(batch, term, lang).select("id", "created_at", "text").dropDuplicates(["id"])
-    if store.exists(spark, table):
-        hits = hits.join(spark.table(table).select("id"), "id", "left_anti")
-    store.append(hits, table)
+    hits = one_copy_per_batch(P.search(posts, term, lang).select("id", "created_at", "text")).dropDuplicates(["id"])
+    writer = hits.writeStream.option("checkpointLocation", checkpoint)
+    return run_available(append_once(writer, table), state_partitions)
 
 
-def search(posts: DataFrame, term: str, lang: str, table: str, checkpoint: str) -> StreamingQuery:
-    """Append each newly arriving matching post, once per id, to ``table``."""
-    writer = (
-        posts.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: append_new_matches(batch, term, lang, table))
-    )
-    return run_available(writer)
+def hashtag_counts(posts: DataFrame, table: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Keep the number of distinct posts per lower-cased hashtag in ``table``.
 
-
-def record_new_hashtag_pairs(batch: DataFrame, batch_id: int, pairs_table: str) -> None:
-    """Store the batch's (post id, lower-cased hashtag) pairs not stored yet.
-
-    ``distinct`` combines copies of a post on the map side, so a post copied a
-    million times costs one row per task before the shuffle.  Copies share their
-    fetch time, so only stored pairs fetched within the batch's own fetch-time
-    range can repeat them; that range filter reaches the table scan.  The batch
-    is written as its own partition (named after the batch id) with dynamic
-    partition overwrite, and its own earlier attempt is ignored by the
-    comparison, so a replayed batch rewrites exactly the same pairs.
-    """
-    spark = batch.sparkSession
-    tag = f"{batch_id:012d}"
-    pairs = (
-        batch.select("id", "fetched_at", F.explode(P.hashtag_texts()).alias("_tag"))
-        .select("id", "fetched_at", F.lower("_tag").alias("hashtag"))
-        .where(F.col("hashtag").isNotNull() & (F.col("hashtag") != F.lit("")))
-        .distinct()
-        .checkpoint()
-    )
-    if store.exists(spark, pairs_table):
-        lo, hi = pairs.agg(F.min("fetched_at"), F.max("fetched_at")).first()
-        fetched = F.col("fetched_at")
-        stored = (
-            spark.table(pairs_table)
-            .where((fetched.between(lo, hi) | fetched.isNull()) & (F.col("load_batch") != F.lit(tag)))
-            .select("id", "hashtag")
-        )
-        pairs = pairs.join(stored, ["id", "hashtag"], "left_anti")
-    store.replace_partitions(pairs.withColumn("load_batch", F.lit(tag)), pairs_table, "load_batch")
-
-
-def hashtag_counts(posts: DataFrame, pairs_table: str, checkpoint: str) -> StreamingQuery:
-    """Keep the distinct (post, hashtag) pairs of the arriving archive in ``pairs_table``.
-
-    A post counts once per distinct lower-cased hashtag and a repeated post id
-    once.  The stream checkpoint records which files were read; the pairs table
-    is the counting state, and :func:`running_hashtag_counts` reads the counts
-    from it.
+    A post counts once per distinct hashtag, however often it is fetched.  The (post, hashtag)
+    pairs seen so far and the counts are checkpointed state; each micro-batch writes the
+    counts it changed, so a replay writes the same values again.
     """
-    writer = (
-        posts.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: record_new_hashtag_pairs(batch, batch_id, pairs_table))
-    )
-    return run_available(writer)
-
-
-def running_hashtag_counts(spark: SparkSession, pairs_table: str) -> DataFrame:
-    """Number of distinct posts per lower-cased hashtag so far (a partial aggregate)."""
-    return spark.table(pairs_table).groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts"))
+    tags = posts.select("id", F.explode(P.hashtag_texts()).alias("tag")).select("id", F.lower("tag").alias("hashtag"))
+    pairs = one_copy_per_batch(tags.where(F.col("hashtag") != F.lit(""))).dropDuplicates()
+    counts = pairs.groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts"))
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, _id: upsert_by_key(batch, table, ["hashtag"]))
+    return run_available(writer, state_partitions)
