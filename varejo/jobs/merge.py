@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from varejo.jobs import store
 from varejo.operators import consolidate
 
+
 def merge_posts(batch: DataFrame, table: str) -> None:
     """Merge a batch of archived posts into a post table keyed by id.
 
@@ -31,8 +32,9 @@ def merge_posts(batch: DataFrame, table: str) -> None:
     month = F.date_format(F.col("created_at"), "yyyy-MM")
     keyed = batch.withColumn("created_month", month)
     if store.exists(spark, table):
-        touched = keyed.select("created_month").distinct()
-        stored = spark.table(table).join(touched, "created_month", "left_semi")
+        # One value per calendar month, as literals: they select the partitions to read.
+        touched = [row["created_month"] for row in keyed.select("created_month").distinct().collect()]
+        stored = spark.table(table).where(F.col("created_month").isin(touched))
         keyed = stored.select(*cols, "created_month").unionByName(keyed.select(*cols, "created_month"))
     latest = keyed.groupBy("id").agg(
         F.max_by(F.struct(*[c for c in cols if c != "id"], "created_month"), "fetched_at").alias("_row")

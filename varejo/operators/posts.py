@@ -53,26 +53,19 @@ def search_many(posts: DataFrame, terms: DataFrame, lang: str, keep: Sequence[st
     The result is unique on (term row, id): counting its rows per term counts
     distinct posts.
 
-    Rather than testing every post against every term, the distinct words of each
-    post are joined to the words of the terms on equality.  The term side (one
-    row per line or month) is materialised once and broadcast when its row count
-    is proven small, else joined with a shuffle.  A (term, post) pair matches when
-    the number of distinct joined words equals the term's number of distinct
-    words.
+    Rather than testing every post against every term, posts and terms are joined on one
+    word: the term's longest, which few posts have (a line's name glued to the store
+    suffix, say).  The term's other words are tested on the joined row.  The term side (one
+    row per line or month) is materialised once and broadcast when its size is proven
+    small, else joined with a shuffle.
     """
-    term_cols = [c for c in terms.columns]
-    post_words = in_language(posts, lang).select(
-        "id", *keep, F.explode(F.array_distinct(words("text"))).alias("_word")
-    )
-    tw = F.array_distinct(words("term"))
-    term_words = small_side(terms.select(*term_cols, F.size(tw).alias("_n_words"), F.explode(tw).alias("_word")))
-    joined = post_words.join(term_words, "_word")
-    # A set of at most the term's words per pair: combined on the map side, one
-    # shuffle, and copies of a post add no new words.
-    per_pair = joined.groupBy(*term_cols, "_n_words", "id", *keep).agg(
-        F.size(F.collect_set("_word")).alias("_hits")
-    )
-    return per_pair.where(F.col("_hits") == F.col("_n_words")).select(*term_cols, "id", *keep)
+    term_words = F.array_distinct(words("term"))
+    by_length = F.transform(term_words, lambda word: F.struct(F.length(word).alias("length"), word.alias("word")))
+    rarest = small_side(terms.select("*", term_words.alias("_needed"), F.array_max(by_length)["word"].alias("_word")))
+    posts = in_language(posts, lang).select("id", *keep, words("text").alias("_said"))
+    said = posts.select("*", F.explode(F.array_distinct("_said")).alias("_word"))
+    hits = said.join(rarest, "_word").where(F.size(F.array_except("_needed", "_said")) == 0)
+    return hits.select(*terms.columns, "id", *keep).distinct()
 
 
 def newest(matches: DataFrame, n: int) -> DataFrame:
