@@ -184,6 +184,19 @@ def test_source_mix_meets_every_target(spark, odd_docs, no_docs):
     assert set(odd_docs.columns) < set(mixing.mixed_documents(odd_docs).columns)
 
 
+def test_source_targets_of_equal_sources_use_all_words(spark):
+    # Each source lands in a file of its own, and larger files are read first: the last source comes before the others.
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        sizes = spark.createDataFrame([(n, 1300) for n in ("a", "b", "c", "d" + prose(1))], "source string, source_size long")
+        targets = [r["target"] for r in mixing.source_targets(sizes).collect()]
+    finally:
+        spark.conf.set(merged, before)
+    assert sorted(targets) == pytest.approx([400, 800, 2000, 2000])
+
+
 def test_language_held_out_accuracy(spark, data_root, odd_docs, no_docs):
     folder = f"{data_root}/sf0.01"
     truth = {r["doc_id"]: r["lang"] for r in documents(spark, folder).collect()}

@@ -71,7 +71,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     )
     total = ranked.agg(F.sum("source_size").alias("size"), F.sum("weight").alias("weight")).first()
     share = (F.lit(total["size"]) - max_epochs * F.col("size_before")) / (F.lit(total["weight"]) - F.col("weight_before"))
-    level = ranked.where(F.col("fill") >= share).agg(F.min_by(share, F.col("fill"))).first()[0] or 0.0
+    # Of sources that tie on fill only the first has the right share, so the order is that of the sums.
+    place = F.struct("fill", F.col("source").isNull(), "source")
+    level = ranked.where(F.col("fill") >= share).agg(F.min_by(share, place)).first()[0] or 0.0
     target = F.least(F.col("weight") * F.lit(float(level)), F.col("source_size") * F.lit(float(max_epochs)))
     return ranked.select("source", "source_size", target.alias("target"))
 
