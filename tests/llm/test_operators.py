@@ -235,6 +235,20 @@ def test_license_notices(spark, odd_docs):
     assert licenses.license_notices(odd_docs).count() == 0
 
 
+def test_every_license_notice_is_found_by_its_own_text():
+    for licence, _, notice in licenses.NOTICES:
+        assert [r[0] for r in licenses.notices_in(f"Some words. {notice}. Other words.")] == [licence], notice
+    # Notices made up for the test.
+    texts = {
+        "Copyright 2020 Somebody. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR Zlib */": ["GPL-2.0", "Zlib"],
+        "This text is under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "All of them had rights, and a table was reserved.": [],
+    }
+    assert {text: [r[0] for r in licenses.notices_in(text)] for text in texts} == texts
+
+
 def test_repeated_lines_match_all_pairs(spark, data_root, odd_docs, no_docs):
     docs = documents(spark, f"{data_root}/sf0.001").where("doc_id < 60")
     lines = []
