@@ -249,6 +249,25 @@ def test_every_license_notice_is_found_by_its_own_text():
     assert {text: [r[0] for r in licenses.notices_in(text)] for text in texts} == texts
 
 
+def test_wrapped_license_notices():
+    # Public notices, wrapped as in source files.
+    opening = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that:\n"
+    clauses = "1. Redistributions of source code must retain the above copyright notice.\n" * 8
+    endorsement = (
+        "3. Neither the name of the holder nor the names of its contributors may be\n   used to endorse or promote products"
+        " derived from this software without\n   specific prior written permission.\n"
+    )
+    texts = {
+        opening + clauses: ["BSD-2-Clause"],
+        opening + clauses + endorsement: ["BSD-3-Clause"],
+        (opening + clauses + endorsement).replace("\n", " "): ["BSD-3-Clause"],
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy": ["MPL-2.0"],
+        " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either"
+        " version 3 of the License, or\n * (at your option) any later version.": ["GPL-3.0"],
+    }
+    assert {text: [r[0] for r in licenses.notices_in(text)] for text in texts} == texts
+
+
 def test_repeated_lines_match_all_pairs(spark, data_root, odd_docs, no_docs):
     docs = documents(spark, f"{data_root}/sf0.001").where("doc_id < 60")
     lines = []

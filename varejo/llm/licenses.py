@@ -1,6 +1,7 @@
 """Licence notices in texts, recognised by how well a known notice helps to compress them.
 
-Text around words that every notice uses is a candidate block.  A block is compressed with each notice as a raw zstandard dictionary; the notice that saves most is the
+Text around words that every notice uses is a candidate block, line breaks included.  A block
+is compressed with each notice as a raw zstandard dictionary; the notice that saves most is the
 likeliest.  The exact differences in wording then decide: a notice is confirmed when it stands
 in the block word for word, or when nearly all of its words stand there close together and in
 order, its names and version numbers without exception.  SPDX tags name their licences themselves.
@@ -36,7 +37,7 @@ NOTICES = [
     ("MIT", _LICENSE, "Released under the MIT License"),
     ("MIT", r"hereby\W+granted", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     (
-        "BSD-3-Clause", BSD_OPENING,
+        "BSD-2-Clause", BSD_OPENING,
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ),
     *(
@@ -55,6 +56,9 @@ NOTICES = [
     ("CC0-1.0", _CC, "Released under CC0 1.0 Universal"),
     ("LicenseRef-All-Rights-Reserved", r"rights\W+reserved", "All rights reserved"),
 ]
+# The clause that BSD-3-Clause has and BSD-2-Clause lacks, and the most characters from the opening to its end.
+ENDORSEMENT = "may be used to endorse or promote products derived from this software without specific prior written permission"
+BSD_LENGTH = 3000
 SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
 SPDX_TERM = re.compile(r"\s*\(*\s*([A-Za-z0-9][\w.:+-]*)(?:\s+WITH\s+[\w.-]+)?[\s)]*(AND\b|OR\b)?")
 MARKS = re.compile("|".join(dict.fromkeys(mark for _, mark, _ in NOTICES)), re.IGNORECASE)
@@ -79,9 +83,8 @@ def blocks(text: str) -> Iterator[tuple[int, int]]:
     end = -1
     start = 0
     for mark in MARKS.finditer(text):
-        low = max(text.rfind("\n", 0, mark.start()) + 1, mark.start() - AROUND)
-        stop = text.find("\n", mark.end())
-        high = min(len(text) if stop < 0 else stop, _REST.match(text, mark.end() + AROUND).end())
+        low = max(0, mark.start() - AROUND)
+        high = _REST.match(text, min(len(text), mark.end() + AROUND)).end()
         if low > end:
             if end >= 0:
                 yield start, end
@@ -130,6 +133,17 @@ def _phrase(text: str) -> str:
 _PHRASES = [_phrase(notice) for *_, notice in NOTICES]
 
 
+def _bsd_licences(text: str, start: int, end: int) -> set[str]:
+    """Which BSD licences open in a block: the endorsement clause may follow far below the opening."""
+    opening = re.compile(BSD_OPENING, re.IGNORECASE)
+    found = set()
+    for match in opening.finditer(text, start, end):
+        after = opening.search(text, match.end(), match.end() + BSD_LENGTH)
+        rest = text[match.end() : after.start() if after else match.end() + BSD_LENGTH]
+        found.add("BSD-3-Clause" if differences(ENDORSEMENT, rest)[0] >= WORDING else "BSD-2-Clause")
+    return found
+
+
 def _tagged(block: str) -> Iterator[str]:
     """Licences that SPDX tags name; "only" and "or later" variants count as their version."""
     for tag in SPDX_TAG.finditer(block):
@@ -165,7 +179,8 @@ def notices_in(text: str | None) -> list[tuple[str, float, list[str], str]]:
                 if share < WORDING or any(map(_distinctive, missing)):
                     continue
             confirmed.add(licence)
-            found.append((licence, round(saving, 4), missing, block))
+            named = licence == "BSD-2-Clause" and _bsd_licences(text, start, end) or {licence}
+            found += [(name, round(saving, 4), missing, block) for name in sorted(named)]
         for licence in dict.fromkeys(_tagged(block)):
             if licence not in confirmed:
                 saving = 1 - len(_primed(f"SPDX-License-Identifier: {licence}").compress(data)) / size
