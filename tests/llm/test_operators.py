@@ -325,3 +325,14 @@ def test_contaminated_documents(spark, odd_docs, no_docs):
     assert left.count() == 12 and left.columns == odd_docs.columns
     assert decontamination.contaminated(no_docs, items).count() == 0
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
+
+
+def test_contaminated_by_copies_with_different_values(spark):
+    # A made-up question: two copies with values of their own, and its pieces scattered over a text.
+    item = "A train leaves with 12 boxes and each of the 12 boxes holds seven red apples for the winter market in town."
+    words = item.split()
+    apart = " ".join(" ".join(words[k : k + 6]) + " " + prose(k, 40) for k in range(0, len(words) - 5, 2))
+    texts = [(1, item.replace("12", "31") + " " + prose(1) + ". " + item.replace("12", "45")), (2, apart)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [(r["doc_id"], r["verbatim"]) for r in decontamination.contaminated(docs, items).collect()] == [(1, False)]
