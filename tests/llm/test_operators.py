@@ -336,3 +336,16 @@ def test_contaminated_by_copies_with_different_values(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert [(r["doc_id"], r["verbatim"]) for r in decontamination.contaminated(docs, items).collect()] == [(1, False)]
+
+
+def test_contaminated_by_short_items_and_crowded_numbers(spark):
+    # Made-up questions.
+    texts = [
+        (1, "so: Calculate 17 + 25 * 3 - 4. " + prose(2)), (2, "Calculate 17 + 25 * 3 - 5. " + prose(3)),
+        (3, prose(4) + " define entropy briefly " + prose(5)), (4, "Calculate 17 + 25 - 3 * 4. " + prose(3)),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = [(1, "Calculate 17 + 25 * 3 - 4."), (2, "Define entropy briefly.")]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["verbatim"]) for r in decontamination.contaminated(docs, items).collect()}
+    assert found == {(1, 1, True), (3, 2, True)}

@@ -2,7 +2,8 @@
 
 Texts and benchmark items are reduced to templates: words without case and punctuation,
 with a typed placeholder for every number, unit and name.  Windows of five template words,
-are joined on their hash.  Matches that lie in a text as they lie in the item are
+or more where placeholders crowd, are joined on their hash.  Where an item has too few other
+words for that, its exact words are joined.  Matches that lie in a text as they lie in the item are
 one occurrence.  The values behind its placeholders are then compared: a question that was
 given new values puts the same new value wherever the item repeats the old one.
 """
@@ -29,7 +30,7 @@ WINDOW = 5
 SHARE, ENOUGH = 0.8, 9
 NEARBY = 10  # most words put in or left out within an occurrence
 LITERALS = 3  # least words of a template window that are not placeholders
-LONGEST = 5  # most words of a template window
+LONGEST = 15  # most words of a template window
 # Most item windows whose hashes are sent to every task to skip others early; beyond it, none is skipped.
 HASHES = 2_000_000
 CACHE_ENTRIES = 1_000_000
@@ -128,7 +129,7 @@ class Cutter:
         found = self._kept(coded, starts[whole], ends[whole], 0)
         sizes = self.sizes
         if sizes is None:
-            sizes = []
+            sizes = [min(n, WINDOW)] if n < WINDOW or not whole[: n - WINDOW + 1].all() else []
         if sizes:
             exact = np.fromiter(map(self.exact_codes.__getitem__, words), np.uint64, len(words))
             # Signs between two numbers belong to the second one.
@@ -240,8 +241,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: ``doc_id, item_id, windows_found, item_windows, verbatim``.  ``benchmark`` has
     ``item_id`` and ``text``.  An item is contained when one place of the text has enough of
     its windows, with the same values or with values replaced consistently (``verbatim``
-    false).  NULL texts
-    and items below five words match nothing; repeated rows count once.
+    false).  Items below five words are found by their exact words.  NULL texts match
+    nothing; repeated rows count once.
     """
     return _matches(docs, benchmark).drop("row")
 
