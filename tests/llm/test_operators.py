@@ -349,3 +349,18 @@ def test_contaminated_by_short_items_and_crowded_numbers(spark):
     items = spark.createDataFrame(items, "item_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["verbatim"]) for r in decontamination.contaminated(docs, items).collect()}
     assert found == {(1, 1, True), (3, 2, True)}
+
+
+def test_contaminated_rows_without_an_id_are_dropped(spark):
+    item = "A train leaves with some boxes and each of the boxes holds seven red apples for the winter market in town."
+    docs = spark.createDataFrame([(None, item), (None, prose(1)), (1, item), (1, prose(2)), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = decontamination.drop_contaminated(docs, items).collect()
+    assert {tuple(r) for r in left} == {(None, prose(1)), (1, prose(2)), (2, None)}
+
+
+def test_passages_shared_with_a_row_without_an_id_are_removed(spark):
+    passage = prose(1)
+    docs = spark.createDataFrame([(1, "begin " + passage), (None, passage + " end")], "doc_id long, text string")
+    found = {r["doc_id"]: r["n_removed"] for r in repeated_text.repeated_text(docs).collect()}
+    assert found == {1: len(passage), None: len(passage)}

@@ -200,8 +200,8 @@ def occurrence(places: list[tuple[int, str, int, str]], item_windows: int) -> tu
 
 
 def _keyed(rows: DataFrame, own: str) -> DataFrame:
-    """``row, id, text`` of the rows with an id and text; equal rows share their key."""
-    return rows.select(_row_key(own).alias("row"), F.col(own).cast("long").alias("id"), "text").dropna()
+    """``row, id, text`` of the rows with text; equal rows share their key, also without an id."""
+    return rows.select(_row_key(own).alias("row"), F.col(own).cast("long").alias("id"), "text").dropna(subset=["text"])
 
 
 def _row_key(own: str) -> Column:

@@ -209,14 +209,15 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
     Texts are UTF-8 bytes, NULL the empty text.  Every byte covered by a string of ``length``
     bytes that also starts anywhere else, in the same text or another row's, is removed;
     strings are judged on the input, so all copies go.  ``n_spans`` counts maximal removed
-    runs and ``kept_sha256`` hashes the remaining bytes.  Of repeated rows all are removed;
-    a text that only rows without an id have is compared with nothing but its own copies.
+    runs and ``kept_sha256`` hashes the remaining bytes.  Of repeated rows all are removed.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     base = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("content"))
-    base = base.select("*", F.xxhash64("content").alias("key"), F.octet_length("content").alias("n"))
-    slim = stored(base.select("doc_id", "key", "n", F.sha2("content", 256).alias("sha256")), "repeated-texts")
-    texts = stored(slim.groupBy("key", "n").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "distinct-texts")
+    # Rows without an id share one, so that joins keep them.
+    row = F.coalesce("doc_id", F.lit(-1)).alias("row")
+    base = base.select("*", row, F.xxhash64("content").alias("key"), F.octet_length("content").alias("n"))
+    slim = stored(base.select("doc_id", "row", "key", "n", F.sha2("content", 256).alias("sha256")), "repeated-texts")
+    texts = stored(slim.groupBy("key", "n").agg(F.min("row").alias("row"), F.count("*").alias("copies")), "distinct-texts")
 
     grams = base.select("content", "key", "n").mapInArrow(lambda b: _grams(b, length, gram), _GRAMS)
     seen = grams.groupBy(F.col("gram").alias("g")).agg(
@@ -225,7 +226,7 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
     seen = seen.where((F.col("one") != F.col("other")) | (F.col("times") > 1)).select("g")
     wanted = grams.join(seen, F.col("gram") == F.col("g")).groupBy("key", "n").agg(F.collect_set("gram").alias("grams"))
     wanted = wanted.join(texts.drop("copies"), ["key", "n"])
-    own = ["doc_id", "key", "n"]
+    own = ["row", "key", "n"]
     contexts = base.join(wanted, own).select("content", "key", "n", "grams")
     contexts = stored(contexts.mapInArrow(lambda b: _contexts(b, length, gram), _CONTEXTS), "contexts")
     contexts = contexts.withColumn("hashed", F.xxhash64("context", "at", "low"))
@@ -238,7 +239,7 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
     cuts = base.join(spans, own).select("content", "key", "n", "spans").mapInArrow(_cut_texts, _CUT)
 
     copied = (F.col("copies") > 1) & (F.col("n") >= length)  # the whole text starts elsewhere too
-    results = texts.drop("doc_id").join(cuts, ["key", "n"], "left").select(
+    results = texts.drop("row").join(cuts, ["key", "n"], "left").select(
         "key", "n",
         F.when(copied, F.col("n")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
         F.when(copied, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
