@@ -364,3 +364,11 @@ def test_passages_shared_with_a_row_without_an_id_are_removed(spark):
     docs = spark.createDataFrame([(1, "begin " + passage), (None, passage + " end")], "doc_id long, text string")
     found = {r["doc_id"]: r["n_removed"] for r in repeated_text.repeated_text(docs).collect()}
     assert found == {1: len(passage), None: len(passage)}
+
+
+def test_quality_is_learned_from_whole_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality.ByteNet, "fit", lambda net, texts, labels: seen.extend(map(len, texts)) or net)
+    docs = spark.createDataFrame([(1, prose(1, 2000)), (2, prose(2, 10))], "doc_id long, text string")
+    quality.learn_quality(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
+    assert seen == [len(quality.chunks(prose(1, 2000).encode())), 1]

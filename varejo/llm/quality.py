@@ -9,10 +9,7 @@ the mean over all chunks are combined into one probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +20,8 @@ from varejo.sources.tables import read_table
 CHUNK, STEP = 256, 224
 WIDTH, STRIDE, FILTERS = 8, 4, 16
 KINDS = 7
-# About so many labelled documents per class, and at most so many of their chunks, are learned from.
-SAMPLE, SAMPLE_CHUNKS = 1000, 12
+SAMPLE = 1000  # about so many labelled documents per class are learned from
+PIECE = 256  # chunks looked at together
 THRESHOLD = 0.3
 
 _KIND = np.full(256, 5)
@@ -108,9 +105,13 @@ class ByteNet:
         return self
 
     def _gradients(self, texts: list[np.ndarray], labels: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
-        seen = patches(np.concatenate(texts))
-        strongest, response = self._responses(seen)
-        where = response.argmax(axis=1)
+        data, pieces = np.concatenate(texts), []
+        for start in range(0, len(data), PIECE):
+            seen = patches(data[start : start + PIECE])
+            strongest, response = self._responses(seen)
+            # Of a chunk only the patch that each filter responds to most is needed later.
+            pieces.append((strongest, seen[np.arange(len(seen))[:, None], response.argmax(axis=1)]))
+        strongest, seen = (np.concatenate(part) for part in zip(*pieces))
         active = np.maximum(strongest, 0)
         grads = [np.zeros_like(w) for w in self.weights]
         back, at = np.zeros_like(active), 0
@@ -126,7 +127,7 @@ class ByteNet:
             at += len(text)
         back *= strongest > 0
         for f in range(FILTERS):
-            grads[0][:, f] = back[:, f] @ seen[np.arange(len(seen)), where[:, f]]
+            grads[0][:, f] = back[:, f] @ seen[:, f]
         grads[1] = back.sum(axis=0)
         return grads
 
@@ -135,9 +136,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> B
     """A network learned from about ``sample`` labelled documents per class.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); other values are left out.
-    Documents are drawn by a hash of their id, and at most ``SAMPLE_CHUNKS`` chunks, evenly
-    spread over the whole text, go to the driver.  Without labels of both classes the
-    network stays untrained, with a score of about one half.
+    Documents are drawn by a hash of their id and learned from as a whole.  Without labels
+    of both classes the network stays untrained, with a score of about one half.
     """
     labels = labels.where(F.col("quality").isin(0, 1))
     counts = {row["quality"]: row["count"] for row in labels.groupBy("quality").count().collect()}
@@ -147,21 +147,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> B
     share = F.when(F.col("quality") == 1, sample / counts[1]).otherwise(sample / counts[0])
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("doc_id", "quality")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for text in batch.column("text").to_pylist():
-                data = chunks(text)
-                parts.append(data[np.linspace(0, len(data) - 1, min(len(data), SAMPLE_CHUNKS)).astype(int)].tobytes())
-            columns = [batch.column("doc_id"), batch.column("quality"), pa.array(parts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "quality", "data"])
-
     texts = docs.join(F.broadcast(drawn), "doc_id").select(
         F.col("doc_id").cast("long"), F.col("quality").cast("int"), F.col("text").cast("binary").alias("text")
     )
-    rows = texts.mapInArrow(cut, "doc_id long, quality int, data binary").collect()
-    rows.sort(key=lambda row: (row["doc_id"], row["data"]))
-    data = [np.frombuffer(row["data"], np.uint8).reshape(-1, CHUNK) for row in rows]
+    rows = sorted(texts.collect(), key=lambda row: (row["doc_id"], row["text"] or b""))
+    data = [chunks(row["text"]) for row in rows]
     return net.fit(data, np.array([row["quality"] for row in rows])) if rows else net
 
 
