@@ -232,11 +232,11 @@ def stepped(entry: Column, resolution: int) -> Column:
 def embeddings_whitened(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight whitened components of all embeddings, whose entries are read in steps of 1/1024.
 
-    Rows whose vector is NULL or has NULL or non-finite entries are left out.
+    Rows whose vector is NULL or has NULL, non-finite or 64-bit-exceeding entries are left out.
     ``deviation`` is NULL where it exceeds 64 bits.
     """
     rows = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
-    steps = F.transform("embedding", lambda c: stepped(c, 1024) + 100_000)
+    steps = F.transform("embedding", lambda c: F.try_add(stepped(c, 1024), F.lit(100_000)))
     found = whitened(rows.where(finite).select("vec_id", steps.alias("steps")), COMPONENTS)
     return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("long"))
