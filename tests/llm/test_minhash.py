@@ -61,7 +61,8 @@ def test_open_pairs_of_a_bucket_are_all_found(spark, monkeypatch):
     nodes = signed.mapInArrow(lambda b: minhash._signed(b, 2), minhash._SIGNED)
     members = nodes.selectExpr("1L key", "node", "node part")
     verify = minhash._Links(docs, nodes, 2, 80)
-    found = verify.confirmed(minhash._all_links(members, verify)).count()
+    alone = verify.alone(nodes.select("node"))
+    found = verify.confirmed(minhash._open_links(members, alone, verify, best=False)).count()
     sets = [shingles(t) for _, t in rows]
     want = sum(100 * len(a & b) >= 80 * len(a | b) for i, a in enumerate(sets) for b in sets[:i])
     assert found == want > 0

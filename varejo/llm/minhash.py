@@ -8,10 +8,11 @@ reaches the threshold, and documents are grouped by the links.
    a bucket.  A pair at the threshold of 80% shares none of the 32 bands once in 20 million.
 3. Grouping needs only enough links to connect each group, not every pair.  So every bucket
    is first compared with one of its members, which then leaves it.  What is connected by
-   now needs no further comparison; rounds with other members follow as long as they settle
-   most of the rest.
-4. The pairs still open, between different groups of one bucket, are compared in full, in
-   blocks of bounded size.
+   now needs no further comparison.
+4. The pairs still open, between different groups of one bucket, are compared in blocks of
+   bounded size: first every document's most similar one is tried, then all that is left.
+   Shingles that no other open document has bound the similarity that a pair can reach,
+   which settles most documents that a large group leaves alone.
 5. A comparison reads the signatures batch by batch.  After each batch, the hashes seen so
    far give the posterior distribution of the similarity (uniform prior); the pair is dropped
    once the threshold is less likely than ``MISS``.  Survivors are confirmed on whole sets.
@@ -128,14 +129,16 @@ def needed_matches(similarity: int, miss: float = MISS) -> list[tuple[int, int]]
     return rules
 
 
-def _possible(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, rules: list[tuple[int, int]]) -> np.ndarray:
-    """Numbers of the pairs ``a[i], b[j]`` of signatures that no batch rules out."""
+def _possible(
+    a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, rules: list[tuple[int, int]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the pairs ``a[i], b[j]`` of signatures that no batch rules out, and their matches."""
     left, matches, before = np.arange(len(i)), np.zeros(len(i), np.int64), 0
     for seen, least in rules:
         matches += (a[i[left], before:seen] == b[j[left], before:seen]).sum(axis=1)
         stays = matches >= least
         left, matches, before = left[stays], matches[stays], seen
-    return left
+    return left, matches
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
@@ -145,12 +148,24 @@ def _signatures(column: pa.Array) -> np.ndarray:
 def _likely_pairs(batches: Iterator[pa.RecordBatch], rules: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         every = np.arange(batch.num_rows)
-        left = _possible(_signatures(batch.column("sig_a")), _signatures(batch.column("sig_b")), every, every, rules)
+        left, _ = _possible(_signatures(batch.column("sig_a")), _signatures(batch.column("sig_b")), every, every, rules)
         yield batch.select(["a", "b"]).take(pa.array(left))
 
 
-def _open_pairs(batches: Iterator[pa.RecordBatch], rules: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs between different groups of each piece; rows arrive sorted by piece."""
+def _most_similar(i: np.ndarray, j: np.ndarray, matches: np.ndarray) -> np.ndarray:
+    """Numbers of the pairs that have the most matches of one of their ends."""
+    ends, pairs = np.concatenate((i, j)), np.tile(np.arange(len(i)), 2)
+    order = np.lexsort((-matches[pairs], ends))
+    return np.unique(pairs[order][np.unique(ends[order], return_index=True)[1]])
+
+
+def _open_pairs(
+    batches: Iterator[pa.RecordBatch], rules: list[tuple[int, int]], similarity: int, best: bool
+) -> Iterator[pa.RecordBatch]:
+    """Likely pairs between different groups of each piece; rows arrive sorted by piece.
+
+    With ``best``, only the most similar ones of every node.
+    """
     rest = None
     kept = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
@@ -159,19 +174,28 @@ def _open_pairs(batches: Iterator[pa.RecordBatch], rules: list[tuple[int, int]])
         starts = np.flatnonzero(np.concatenate(([True], (piece[1:] != piece[:-1]).any(axis=1))))
         nodes = np.array(rows["node"].to_pylist(), object)
         signatures, own = _signatures(rows["signature"]), rows["own"].to_numpy()
-        parts = np.unique(np.array(rows["part"].to_pylist(), "S32"), return_inverse=True)[1]
+        parts = np.unique([part.hex() for part in rows["part"].to_pylist()], return_inverse=True)[1]
+        n, common = rows["n"].to_numpy(), rows["n"].to_numpy() - rows["alone"].to_numpy()
         for start, end in zip(starts, [*starts[1:], len(piece)]):
             _, low, high = piece[start]
             first = np.arange(start, end)
             second = first[own[first] == high]
             first = first[own[first] == low]
+            found = []
             for some in np.array_split(first, len(first) // 128 + 1):
-                i, j = np.nonzero(parts[some][:, None] != parts[second][None, :])
+                most = np.minimum(common[some][:, None], common[second][None, :])
+                near = most * (100 + similarity) >= (n[some][:, None] + n[second][None, :]) * similarity
+                i, j = np.nonzero(near & (parts[some][:, None] != parts[second][None, :]))
                 i, j = some[i], second[j]
                 if low == high:
                     i, j = i[i < j], j[i < j]
-                left = _possible(signatures, signatures, i, j, rules)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[i[left]], pa.binary()), pa.array(nodes[j[left]], pa.binary())], schema=kept)
+                left, matches = _possible(signatures, signatures, i, j, rules)
+                found.append((i[left], j[left], matches))
+            i, j, matches = (np.concatenate(part) for part in zip(*found))
+            if best:
+                left = _most_similar(i, j, matches)
+                i, j = i[left], j[left]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[i], pa.binary()), pa.array(nodes[j], pa.binary())], schema=kept)
 
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -213,41 +237,57 @@ class _Links:
         rules = self.rules
         return pairs.mapInArrow(lambda batches: _likely_pairs(batches, rules), "a binary, b binary")
 
+    def sets(self, nodes: DataFrame) -> DataFrame:
+        """``node, hashed``: the whole shingle sets of the given nodes, from their texts."""
+        wanted = small_side(nodes.distinct().join(self.nodes, "node").select("row_key"))
+        texts = self.docs.withColumn("row_key", _row_key()).join(wanted, "row_key", "left_semi")
+        shingle = self.shingle
+        return texts.select(F.col("text").cast("binary")).mapInArrow(lambda b: _sets(b, shingle), "node binary, hashed array<long>")
+
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """Pairs ``a, b`` whose whole sets are similar enough."""
         pairs = stored(pairs, "minhash-likely")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(self.nodes, "node").select("row_key")
-        texts = self.docs.withColumn("row_key", _row_key()).join(small_side(wanted), "row_key", "left_semi")
-        shingle = self.shingle
-        sets = texts.select(F.col("text").cast("binary")).mapInArrow(lambda b: _sets(b, shingle), "node binary, hashed array<long>")
+        sets = self.sets(pairs.select(F.explode(F.array("a", "b")).alias("node")))
         for side in "ab":
             pairs = pairs.join(sets.toDF(side, f"set_{side}"), side)
         common = F.size(F.array_intersect("set_a", "set_b"))
         either = F.size("set_a") + F.size("set_b") - common
         return stored(pairs.where(common * 100 >= either * self.similarity).select("a", "b"), "minhash-links")
 
+    def alone(self, nodes: DataFrame) -> DataFrame:
+        """``node, alone``: number of shingles that none of the other given nodes has."""
+        each = self.sets(nodes).select("node", F.explode("hashed").alias("shingle"))
+        owners = each.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other"))
+        return owners.where("node = other").groupBy("node").agg(F.count("*").alias("alone"))
+
 
-def _first_links(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+def _first_links(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of each bucket's members with one of them, and the buckets without that one."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("turn"), "node", "part")
-    heads = members.groupBy("key").agg(F.min(order).alias("head"), F.min("part").alias("x"), F.max("part").alias("y"))
-    rows = members.join(heads.where("x != y"), "key")
-    ends = [f("node", "head.node").alias(name) for f, name in ((F.least, "a"), (F.greatest, "b"))]
-    return rows.where("part != head.part").select(*ends).distinct(), rows.where("node != head.node").select("key", "node")
+    heads = members.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head != last")
+    rows = members.join(heads, "key").where("node != head")
+    return rows.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), rows.select("key", "node")
+
 
+def _open_members(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """``key, node, part`` of the buckets whose members belong to different groups."""
+    rows = members.select("key", "node").join(parts.toDF("node", "part"), "node", "left")
+    rows = rows.select("key", "node", F.coalesce("part", "node").alias("part"))
+    several = rows.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y")
+    return stored(rows.join(several, "key", "left_semi"), "minhash-open")
 
-def _all_links(members: DataFrame, links: _Links) -> DataFrame:
+
+def _open_links(members: DataFrame, alone: DataFrame, links: _Links, best: bool) -> DataFrame:
     """Likely pairs between the groups of each bucket, compared in pieces of bounded size."""
     sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node", F.lit("block")), "blocks").cast("int").alias("own")
     rows = members.join(sizes, "key").select("key", "node", "part", "blocks", own)
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "part")
-    rows = rows.join(links.nodes.select("node", "signature"), "node")
+    about = links.nodes.select("node", "n", "signature").join(alone, "node", "left").fillna(0, ["alone"])
     piece = ["key", "low", "high"]
-    rows = rows.repartition(*piece).sortWithinPartitions(*piece)
-    rules = links.rules
-    return rows.mapInArrow(lambda batches: _open_pairs(batches, rules), "a binary, b binary").distinct()
+    rows = rows.join(about, "node").repartition(*piece).sortWithinPartitions(*piece)
+    rules, similarity = links.rules, links.similarity
+    return rows.mapInArrow(lambda batches: _open_pairs(batches, rules, similarity, best), "a binary, b binary").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = SIMILARITY) -> DataFrame:
@@ -264,28 +304,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = SIMILAR
     rows = docs.select("doc_id", _row_key().alias("row_key"), content)
     rows = stored(rows.mapInArrow(lambda batches: _signed(batches, shingle), _SIGNED), "minhash-rows")
     same = rows.where("n > 0").groupBy("node")
-    own = [F.first(c).alias(c) for c in ("signature", "bands")]
+    own = [F.first(c).alias(c) for c in ("n", "signature", "bands")]
     nodes = stored(same.agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), *own), "minhash-nodes")
 
     verify = _Links(docs, nodes, shingle, similarity)
-    members = nodes.select(F.explode("bands").alias("key"), "node", F.col("node").alias("part"))
-    links, turn, before = None, 0, None
-    while True:
-        pairs, rest = _first_links(members, turn)
-        found = verify.confirmed(verify.likely(pairs))
-        links = found if links is None else links.unionByName(found)
-        parts = stored(connected_components(links), "minhash-parts")
-        rest = rest.join(parts.withColumnRenamed("component", "part"), "node", "left")
-        rest = rest.select("key", "node", F.coalesce("part", "node").alias("part"))
-        several = rest.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y")
-        members = stored(rest.join(several, "key", "left_semi"), "minhash-open")
-        left, turn = members.count(), turn + 1
-        if not left or before is not None and left * 2 > before:
+    pairs, members = _first_links(nodes.select(F.explode("bands").alias("key"), "node"))
+    links = verify.confirmed(verify.likely(pairs))
+    parts = stored(connected_components(links), "minhash-parts")
+    members, alone = _open_members(members, parts), None
+    for best in (True, False):
+        if members.isEmpty():
             break
-        before = left
-    if left:
-        links = links.unionByName(verify.confirmed(_all_links(members, verify)))
+        if alone is None:
+            alone = stored(verify.alone(members.select("node")), "minhash-alone")
+        links = links.unionByName(verify.confirmed(_open_links(members, alone, verify, best)))
         parts = stored(connected_components(links), "minhash-parts")
+        members = _open_members(members, parts)
 
     grouped = nodes.join(parts, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("part"))
     least = grouped.groupBy("part").agg(F.min("first_id").alias("least_id"))
