@@ -268,6 +268,21 @@ def _first_links(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), rows.select("key", "node")
 
 
+def _rough_parts(links: DataFrame) -> DataFrame:
+    """``node, part``: a linked node that each node reaches, mostly the smallest.
+
+    Nodes of one part are connected; a group may still have several parts, which costs
+    further comparisons but loses none.
+    """
+    both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("end"))
+    parts = both.groupBy(F.col("end.a").alias("node")).agg(F.min("end.b").alias("part"))
+    parts = stored(parts.select("node", F.least("node", "part").alias("part")), "minhash-parts")
+    ahead = parts.toDF("part", "next")
+    for _ in range(2):
+        parts = parts.join(ahead, "part").select("node", F.col("next").alias("part"))
+    return parts
+
+
 def _open_members(members: DataFrame, parts: DataFrame) -> DataFrame:
     """``key, node, part`` of the buckets whose members belong to different groups."""
     rows = members.select("key", "node").join(parts.toDF("node", "part"), "node", "left")
@@ -310,17 +325,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = SIMILAR
     verify = _Links(docs, nodes, shingle, similarity)
     pairs, members = _first_links(nodes.select(F.explode("bands").alias("key"), "node"))
     links = verify.confirmed(verify.likely(pairs))
-    parts = stored(connected_components(links), "minhash-parts")
-    members, alone = _open_members(members, parts), None
+    members, alone = _open_members(members, _rough_parts(links)), None
     for best in (True, False):
         if members.isEmpty():
             break
         if alone is None:
             alone = stored(verify.alone(members.select("node")), "minhash-alone")
         links = links.unionByName(verify.confirmed(_open_links(members, alone, verify, best)))
-        parts = stored(connected_components(links), "minhash-parts")
-        members = _open_members(members, parts)
+        members = _open_members(members, _rough_parts(links)) if best else members
 
+    parts = connected_components(links)
     grouped = nodes.join(parts, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("part"))
     least = grouped.groupBy("part").agg(F.min("first_id").alias("least_id"))
     labels = grouped.join(least, "part").select("node", "least_id")
