@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests import fixtures
 from tests.conftest import rows_of
-from varejo.jobs import archive, daily, ingest, lifecycle, merge, refresh, repair, store, tasks
+from varejo import schemas
+from varejo.jobs import archive, corrections, daily, ingest, lifecycle, merge, refresh, repair, store, tasks
 from varejo.jobs.workspace import Workspace
 from varejo.operators import consolidate, ranking, workbooks
 from varejo.sources import tables
@@ -215,15 +219,71 @@ def test_archiving_workbook_rows_again_adds_nothing(spark, sf001, tmp_path):
     assert tasks.raw_workbook_archive(spark, sf001, location).count() == first
 
 
+def loaded_sales(spark, ws, rows):
+    """A fact table with one partition per ``load_batch``, and the ledger of its workbooks."""
+    schema = T.StructType([*schemas.INGESTED.fields, T.StructField("load_batch", T.StringType())])
+    made = [(i, b, i, l, d and dt.datetime.fromisoformat(d), q, f, n, k) for i, (f, n, b, l, d, q, k) in enumerate(rows)]
+    store.replace_partitions(spark.createDataFrame(made, schema), ws.table("f"), "load_batch")
+    ledger = spark.table(ws.table("f")).selectExpr("source_file path", "load_batch", "current_timestamp() recorded_at", "true loaded")
+    store.append(ledger.distinct(), ws.table("ledger"))
+
+
+def delivery(spark, *rows):
+    made = [(0, b, 0, l, d and dt.datetime.fromisoformat(d), q, f, n) for f, n, b, l, d, q in rows]
+    return spark.createDataFrame(made, schemas.INGESTED)
+
+
+SALES = [
+    ("a.xlsx", 1, "A", "X", "2020-01-05", 10, "k1"), ("a.xlsx", 2, "A", "X", "2020-02-05", 20, "k1"),
+    ("b.xlsx", 1, "B", "X", "2020-01-05", None, "k2"), ("b.xlsx", 2, None, "X", None, 5, "k2"),
+    ("c.xlsx", 1, "A", "Y", "2020-01-07", 40, "k2"), ("d.xlsx", 1, "B", "Y", "2020-03-07", 7, "k3"), ("d.xlsx", 2, "B", "X", "2020-01-09", 3, "k3"),
+]
+
+
 def test_a_second_delivery_replaces_a_workbook(spark):
     ws = Workspace(spark, "t_correct")
-    facts = [("a.xlsx", 1, 10), ("a.xlsx", 2, 20), ("b.xlsx", 1, 30), ("c.xlsx", 1, 40)]
-    schema = "source_file string, source_row int, QTD_VENDA long"
-    store.append(spark.createDataFrame(facts, schema), ws.table("f"))
-    delivered = spark.createDataFrame([("a.xlsx",), ("b.xlsx",)], "path string")
+    loaded_sales(spark, ws, SALES)
+    untouched = lambda: {r[0] for r in spark.sql(f"SELECT input_file_name() FROM {ws.table('f')} WHERE load_batch = 'k3'").collect()}
+    before = untouched()
+    paths = spark.createDataFrame([("a.xlsx",), ("b.xlsx",), ("new.xlsx",)], "path string")
+    rows = delivery(spark, ("a.xlsx", 2, "A", "X", "2020-02-05", 21), ("new.xlsx", 1, "N", "X", "2020-02-05", 1))
     for _ in range(2):
-        ingest.replace_workbooks(delivered, spark.createDataFrame([("a.xlsx", 2, 21)], schema), ws.table("f"))
-        assert sorted(rows_of(spark.table(ws.table("f")))) == [("a.xlsx", 2, 21), ("c.xlsx", 1, 40)]
+        found = ingest.replace_workbooks(paths, rows, ws.table("f"), ws.table("ledger"))
+        assert sorted((r.source_file, r.source_row, r.QTD_VENDA) for r in found.collect()) == [
+            ("a.xlsx", 2, 21), ("c.xlsx", 1, 40), ("d.xlsx", 1, 7), ("d.xlsx", 2, 3), ("new.xlsx", 1, 1),
+        ]
+    assert untouched() == before
+
+
+@pytest.mark.parametrize("stop", [0, 1, 3, 4])
+def test_corrected_summaries_equal_a_full_refresh_after_any_stop(spark, monkeypatch, stop):
+    """The run breaks off at its n-th change of a table, before or after readers see it, and is repeated."""
+    ws = Workspace(spark, "t_differences")
+    loaded_sales(spark, ws, SALES)
+    stored = {k: ws.table(t) for k, t in schemas.SUMMARY_TABLES.items()}
+    corrections.store_counted_summaries(spark.table(ws.table("f")), stored)
+    paths = spark.createDataFrame([("a.xlsx",), ("b.xlsx",), ("d.xlsx",)], "path string")
+    rows = delivery(spark, ("a.xlsx", 2, "A", "X", "2020-02-05", 21), ("d.xlsx", 2, "B", "X", "2020-01-09", None), ("d.xlsx", 3, "C", "Z", "2020-04-01", 0))
+    run = lambda: corrections.correct_sales("second", paths, rows, ws.table("f"), ws.table("ledger"), stored, ws.table("d"), ws.table("log"))
+
+    changes = []
+    for name in ("switch_partitions", "replace", "replace_partition"):
+        def stopping(*args, original=getattr(store, name)):
+            changes.append(name)
+            if len(changes) == stop + 1:
+                if stop % 2:
+                    original(*args)
+                raise RuntimeError("stopped")
+            original(*args)
+
+        monkeypatch.setattr(store, name, stopping)
+    with pytest.raises(RuntimeError):
+        run()
+    run()
+    run()
+    for name, table in stored.items():
+        want = consolidate.summary(spark.table(ws.table("f")), name, sort=False)
+        assert sorted(map(str, rows_of(spark.table(table).select(*want.columns)))) == sorted(map(str, rows_of(want)))
 
 
 def test_refresh_returns_the_snapshot_in_order(spark):
@@ -317,3 +377,18 @@ def test_header_check_ignores_empty_header_cells(spark, sf001):
     with_gap = files.withColumn("header", F.array_append(F.slice("header", 2, 10), F.lit(None).cast("string")))
     cut = workbooks.header_check(files.withColumn("header", F.slice("header", 2, 10)))
     assert sorted(rows_of(workbooks.header_check(with_gap)), key=repr) == sorted(rows_of(cut), key=repr)
+
+
+def test_post_merge_keeps_posts_without_times_and_follows_changed_months(spark):
+    def posts(*rows):
+        when = lambda t: t and dt.datetime.fromisoformat(t)
+        made = [(i, when(at), "pt", text, None, None, None, when(fetched)) for i, at, text, fetched in rows]
+        return spark.createDataFrame(made, schemas.ARCHIVED_POST)
+
+    table = Workspace(spark, "t_merge_odd").table("posts")
+    merge.merge_posts(posts((1, None, "a", "2020-01-01"), (2, "2020-01-05", "b", "2020-01-06"), (3, "2020-01-07", "c", None)), table)
+    merge.merge_posts(posts((4, None, "d", "2020-02-01"), (2, "2020-02-05", "moved", "2020-02-06"), (3, "2020-01-07", "again", None)), table)
+    merge.merge_posts(posts((3, None, "known", "2020-01-08"), (1, None, "older", None)), table)
+    found = {r["id"]: (r["text"], r["lang"]) for r in spark.table(table).collect()}
+    assert found == {1: ("a", "pt"), 2: ("moved", "pt"), 3: ("known", "pt"), 4: ("d", "pt")}
+    assert spark.table(table).count() == 4

@@ -15,32 +15,34 @@ from varejo.jobs import store
 from varejo.operators import consolidate
 
 
+_NO_MONTH = "none"
+
+
 def merge_posts(batch: DataFrame, table: str) -> None:
     """Merge a batch of archived posts into a post table keyed by id.
 
-    A new id is inserted; a known id is replaced when the arriving row was fetched
-    later.  The table is partitioned by creation month (copies of a post share
-    it, and ids grow with creation time), so a batch of mostly new posts touches
-    only recent months: only the partitions the batch touches are read, merged
-    and rewritten (dynamic partition overwrite), and a batch costs in proportion
-    to those months, not to the whole archive.  The merged partitions are
-    checkpointed before they are written back, because a table cannot be
-    overwritten while the same plan still reads it.
+    A new id is inserted; a known id is replaced when the arriving row was fetched later.  A
+    row without a fetch time gives way to any that has one.  The table is partitioned by
+    creation month (posts without a creation time have a partition of their own), and ids
+    grow with creation time, so a batch of mostly new posts touches only recent months.  Only
+    the batch's months, and those in which its ids are already stored, are read and written.
     """
     spark = batch.sparkSession
     cols = batch.columns
-    month = F.date_format(F.col("created_at"), "yyyy-MM")
-    keyed = batch.withColumn("created_month", month)
+    month = F.coalesce(F.date_format("created_at", "yyyy-MM"), F.lit(_NO_MONTH))
+    keyed = batch.withColumn("created_month", month).withColumn("_stored", F.lit(False)).checkpoint()
+    months = keyed.select("created_month")
+    if store.exists(spark, table):
+        archive = spark.table(table)
+        months = months.union(archive.join(keyed.select("id"), "id", "left_semi").select("created_month"))
+    # One value per calendar month, as literals: they select the partitions to read.
+    touched = [row["created_month"] for row in months.distinct().collect()]
     if store.exists(spark, table):
-        # One value per calendar month, as literals: they select the partitions to read.
-        touched = [row["created_month"] for row in keyed.select("created_month").distinct().collect()]
-        stored = spark.table(table).where(F.col("created_month").isin(touched))
-        keyed = stored.select(*cols, "created_month").unionByName(keyed.select(*cols, "created_month"))
-    latest = keyed.groupBy("id").agg(
-        F.max_by(F.struct(*[c for c in cols if c != "id"], "created_month"), "fetched_at").alias("_row")
-    )
-    merged = latest.select("id", "_row.*").select(*cols, "created_month").checkpoint()
-    store.replace_partitions(merged, table, "created_month")
+        old = archive.where(F.col("created_month").isin(touched)).withColumn("_stored", F.lit(True))
+        keyed = old.select(*keyed.columns).unionByName(keyed)
+    row = F.struct(*[c for c in cols if c != "id"], "created_month")
+    latest = keyed.groupBy("id").agg(F.max_by(row, F.struct("fetched_at", "_stored")).alias("_row"))
+    store.switch_partitions(latest.select("id", "_row.*"), table, "created_month", touched)
 
 
 def merge_line_month_totals(new_rows: DataFrame, table: str, before_switch: Callable[[str], None] | None = None) -> DataFrame:

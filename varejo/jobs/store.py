@@ -9,7 +9,7 @@ so a failed run leaves the previous complete version readable.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +41,12 @@ def location(spark: SparkSession, table: str) -> str | None:
     return described["data_type"].rstrip("/").rsplit("/", 1)[-1]
 
 
+def _new_version(spark: SparkSession, table: str) -> str:
+    """A folder for a new version of the table's rows."""
+    name = table.replace("`", "").split(".")[-1]
+    return f"{_database_location(spark, table)}/{name}__versions/v-{uuid.uuid4().hex}"
+
+
 def replace(df: DataFrame, table: str, before_switch: Callable[[str], None] | None = None) -> None:
     """Replace the table's rows atomically.
 
@@ -50,8 +56,7 @@ def replace(df: DataFrame, table: str, before_switch: Callable[[str], None] | No
     version's name, as :func:`location` will return it, while readers still see the old one.
     """
     spark = df.sparkSession
-    name = table.replace("`", "").split(".")[-1]
-    version = f"{_database_location(spark, table)}/{name}__versions/v-{uuid.uuid4().hex}"
+    version = _new_version(spark, table)
     df.write.parquet(version)
     if before_switch is not None:
         before_switch(version.rsplit("/", 1)[-1])
@@ -97,3 +102,28 @@ def replace_partition(df: DataFrame, table: str, partition: str, value: str) ->
     spark.sql(
         f"INSERT OVERWRITE {table} PARTITION ({partition} = '{value}') SELECT {cols} FROM {{rows}}", rows=df
     )
+
+
+def switch_partitions(df: DataFrame, table: str, partition: str, values: Sequence[str]) -> None:
+    """Replace the rows of the named partitions, each in one step; no other partition is read or written.
+
+    The new rows go to a folder of their own, and each partition's catalog entry is pointed at
+    its part of it once all are written.  So ``df`` may read the table, and a stop leaves every
+    partition with either all its old or all its new rows.  Named partitions without rows in
+    ``df`` end up empty.
+    """
+    spark = df.sparkSession
+    if not exists(spark, table):
+        df.limit(0).write.format("parquet").partitionBy(partition).saveAsTable(table)
+    version = _new_version(spark, table)
+    rows = df.select(*spark.table(table).columns)
+    rows.write.partitionBy(partition).parquet(version)
+    # One row per partition that has rows.
+    filled = {row[0] for row in spark.read.schema(rows.schema).parquet(version).select(partition).distinct().collect()}
+    for value in values:
+        place = f"{version}/{partition}={value}"
+        if value not in filled:
+            rows.drop(partition).limit(0).write.parquet(place)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({partition} = '{value}') LOCATION '{place}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({partition} = '{value}') SET LOCATION '{place}'")
+    spark.catalog.refreshTable(table.replace("`", ""))

@@ -12,7 +12,8 @@ key set and a final aggregate; only the key and quantity columns are read.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,6 +98,14 @@ def units_by_line_month(sales: DataFrame, sort: bool = True) -> DataFrame:
     return summary(sales, "line_month", sort)
 
 
+def _summary_name() -> Column:
+    """The summary that a row of a ``GROUPING SETS`` aggregate belongs to, from its ``gid``."""
+    name = F.lit(None).cast("string")
+    for summary_name, gid in _GROUPING_IDS.items():
+        name = F.when(F.col("gid") == gid, F.lit(summary_name)).otherwise(name)
+    return name
+
+
 def all_summaries(sales: DataFrame) -> DataFrame:
     """All four summaries from one scan, stacked, with a ``summary`` name column.
 
@@ -109,15 +118,38 @@ def all_summaries(sales: DataFrame) -> DataFrame:
     grouped = keyed.groupingSets(sets, *[F.col(k) for k in ALL_KEYS]).agg(
         F.sum("QTD_VENDA").alias("QTD_VENDA"), F.grouping_id().alias("gid")
     )
-    name = F.lit(None).cast("string")
-    for summary_name, gid in _GROUPING_IDS.items():
-        name = F.when(F.col("gid") == gid, F.lit(summary_name)).otherwise(name)
-    return grouped.select(name.alias("summary"), *ALL_KEYS, "QTD_VENDA")
+    return grouped.select(_summary_name().alias("summary"), *ALL_KEYS, "QTD_VENDA")
+
+
+def all_summary_counts(signed: DataFrame) -> DataFrame:
+    """All four summaries of rows that count with their ``sign`` (1 or -1), with their counts.
+
+    ``sale_rows`` counts the rows and ``unit_rows`` those with a quantity, so the summaries of
+    added and removed rows can be merged into stored ones.
+    """
+    units = F.col("QTD_VENDA") * F.col("sign")
+    keyed = signed.select(*[_key(k) for k in ALL_KEYS], units.alias("QTD_VENDA"), "sign")
+    sets = [[F.col(k) for k in SUMMARY_KEYS[name]] for name in _GROUPING_IDS]
+    grouped = keyed.groupingSets(sets, *[F.col(k) for k in ALL_KEYS]).agg(
+        F.sum("QTD_VENDA").alias("QTD_VENDA"), F.sum("sign").alias("sale_rows"),
+        F.sum(F.when(F.col("QTD_VENDA").isNotNull(), F.col("sign")).otherwise(0)).alias("unit_rows"),
+        F.grouping_id().alias("gid"),
+    )
+    return grouped.select(_summary_name().alias("summary"), *ALL_KEYS, "QTD_VENDA", "sale_rows", "unit_rows")
+
+
+def split_summary(stacked: DataFrame, name: str, *more: str) -> DataFrame:
+    """One summary's rows and columns out of :func:`all_summaries`, with ``more`` columns."""
+    return stacked.where(F.col("summary") == name).select(*SUMMARY_KEYS[name], "QTD_VENDA", *more)
 
 
-def split_summary(stacked: DataFrame, name: str) -> DataFrame:
-    """One summary's rows and columns out of :func:`all_summaries`."""
-    return stacked.where(F.col("summary") == name).select(*SUMMARY_KEYS[name], "QTD_VENDA")
+def stack_summaries(summaries: Mapping[str, DataFrame]) -> DataFrame:
+    """Separate summaries in the shape of :func:`all_summaries`."""
+    parts = [
+        rows.select(F.lit(name).alias("summary"), *[F.col(k) if k in SUMMARY_KEYS[name] else F.lit(None).alias(k) for k in ALL_KEYS], "QTD_VENDA")
+        for name, rows in summaries.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def row_count(df: DataFrame) -> DataFrame:
