@@ -134,3 +134,28 @@ def test_names_that_spark_skips_are_read(spark, tmp_path):
         "/_vendas.xlsx": "_vendas.xlsx", "/.x y#%20.xlsx": ".x y#%20.xlsx", "/_old/z.xlsx": "_old/z.xlsx",
     }
     assert [r.path for r in spark.table(ws.table("rejected")).collect()] == ["/c.xlsx"]
+
+
+def test_stream_loads_every_name_once_after_restarts(spark, tmp_path):
+    """Hidden names, names that sort before loaded ones and old modification times, over several runs."""
+    from varejo.streaming import workbooks as streams
+
+    folder = make_folder(str(tmp_path))
+    ws = Workspace(spark, "t_stream_names")
+    args = (spark, folder, ws.table("facts"), ws.table("quarantine"), ws.table("rejected"), ws.path("checkpoint"), 2)
+    for names in ([".x y#%20.xlsx", "_vendas.xlsx"], ["0.xlsx", "_1.xlsx", ".2.xlsx"], []):
+        for name in names:
+            write_workbook(f"{folder}/{name}", [("V", [HEADER, [1, name, 1, "B", 43800, 1]])])
+            os.utime(f"{folder}/{name}", (10**9, 10**9))
+        streams.ingest_folder(*args)
+    found = sorted(r.MARCA for r in spark.table(ws.table("facts")).collect())
+    assert found == sorted(["ALFA", "Céu Anil", ".x y#%20.xlsx", "_vendas.xlsx", "0.xlsx", "_1.xlsx", ".2.xlsx"])
+    assert spark.table(ws.table("facts")).select("load_batch").distinct().count() > 3
+
+
+def test_files_share_tasks_by_size(monkeypatch):
+    from varejo.sources import landing
+
+    monkeypatch.setattr(landing, "TASK_BYTES", 10)
+    tasks = landing._packed([("a", 4), ("b", 6), ("c", 0), ("d", 1), ("e", 50), ("f", 2)])
+    assert [t.value for t in tasks] == [["a", "b", "c"], ["d"], ["e"], ["f"]]

@@ -1,15 +1,13 @@
 """Workbook folders as tables: the folder listing and the cell text of every row.
 
-``binaryFile`` scans a landing folder; executors decode the ``.xlsx`` files they
+:mod:`varejo.sources.landing` scans a landing folder; executors decode the ``.xlsx`` files they
 were given (a zip of XML parts) with the standard library, one file per row, in
 parallel.  The results have the shapes of ``schemas.WORKBOOK_FILE`` and
 ``schemas.WORKBOOK_ROW``, so the conformance operators and the ingest jobs read
 real folders and landed tables alike.
 
 Notes on the scan: the folder's own files are read (``recursive=True`` reads
-sub-folders too); ``~$`` lock files are listed, folders are not.  Spark's file sources
-skip names starting with ``_`` or ``.``; Python tasks read those files instead.  One
-workbook is decoded by one task and each row carries a whole file, so cap the
+sub-folders too); ``~$`` lock files are listed, folders are not.  One workbook is decoded by one task and each row carries a whole file, so cap the
 Arrow batches handed to Python by size (``spark.sql.execution.arrow.maxBytesPerBatch``,
 set by :func:`varejo.session.build_session`).
 """
@@ -25,14 +23,12 @@ from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varejo import schemas
 from varejo.functions.files import entry_kind
-from varejo.sources.storage import locate, qualified
+from varejo.sources.landing import read_files
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -178,52 +174,6 @@ def _decode_meta(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"path": batch["path"], "sheets": [s for s, _ in found], "header": [h for _, h in found]})
 
 
-# Schema of Spark's binaryFile source, for streaming reads of a landing folder.
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _hidden(relative: str) -> bool:
-    """Whether Spark's file sources skip this path below a scanned folder."""
-    return any(
-        part.startswith(".") or part.endswith("._COPYING_") or (part.startswith("_") and "=" not in part)
-        for part in relative.split("/")
-    )
-
-
-def _hidden_paths(spark: SparkSession, folder: str, recursive: bool) -> list[str]:
-    root = qualified(spark, folder)
-    system, base = locate(root + "/")
-    base = base.rstrip("/")
-    entries = system.get_file_info(fs.FileSelector(base, recursive=recursive))
-    below = [entry.path[len(base) + 1:] for entry in entries if entry.type == fs.FileType.File]
-    return sorted(f"{root}/{path}" for path in below if _hidden(path))
-
-
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The named files in the columns of Spark's binaryFile source, one at a time."""
-    for batch in batches:
-        for path in batch.column("path").to_pylist():
-            system, inside = locate(path)
-            info = system.get_file_info(inside)
-            with system.open_input_stream(inside) as stream:
-                content = stream.read()
-            columns = [
-                pa.array([path]), pa.array([info.mtime], pa.timestamp("us", "UTC")),
-                pa.array([len(content)], pa.int64()), pa.array([content], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["path", "modificationTime", "length", "content"])
-
-
-def _scan(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
-    """All files of the folder, those that Spark's own scan skips included."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
-    hidden = _hidden_paths(spark, folder, recursive)
-    if not hidden:
-        return files
-    names = spark.createDataFrame([(path,) for path in hidden], "path string")
-    return files.unionByName(names.mapInArrow(_read_files, BINARY_FILE))
-
-
 def listing_of(files: DataFrame) -> DataFrame:
     """The listing of binaryFile rows: name, size, time, first bytes, sheets and header.
 
@@ -260,9 +210,9 @@ def cells_of(files: DataFrame) -> DataFrame:
 
 def read_listing(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The listing of a landing folder (see :func:`listing_of`)."""
-    return listing_of(_scan(spark, folder, recursive))
+    return listing_of(read_files(spark, folder, recursive))
 
 
 def read_cells(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The cell text of a landing folder's readable workbooks (see :func:`cells_of`)."""
-    return cells_of(_scan(spark, folder, recursive))
+    return cells_of(read_files(spark, folder, recursive))

@@ -10,6 +10,7 @@ from varejo.jobs import store
 from varejo.operators import workbooks as W
 from varejo.schemas import WORKBOOK_FILE
 from varejo.sources import workbooks as workbook_source
+from varejo.sources.landing import stream_files
 from varejo.streaming.sinks import run_available
 
 
@@ -58,18 +59,15 @@ def ingest_folder(
 ) -> StreamingQuery:
     """Stream workbook files straight from a landing folder into the fact table.
 
-    New files are picked up by the ``binaryFile`` stream source (its checkpoint
-    remembers which files were read; it skips names starting with ``_`` or ``.``); each
-    micro-batch is decoded once on the executors and written like :func:`ingest`: typed rows to the fact table,
-    rows with bad cells to quarantine, unreadable workbooks to the rejected
-    list, each as the batch's own partition, so a replayed batch replaces itself.
+    New files are picked up by :func:`varejo.sources.landing.stream_files`, whatever their
+    names; its lists of picked files lie beside the checkpoint, in ``<checkpoint>-picked``.
+    Each micro-batch of at most ``files_per_batch`` files is decoded once on the executors and
+    written like :func:`ingest`: typed rows to the fact table, rows with bad cells to
+    quarantine, unreadable workbooks to the rejected list, each as the batch's own partition,
+    so a replayed batch replaces itself.  Returns once all files that have landed are loaded.
     """
-    stream = (
-        spark.readStream.format("binaryFile")
-        .schema(workbook_source.BINARY_FILE)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-    )
+    stream = stream_files(spark, folder, f"{checkpoint}-picked", files_per_batch)
+    loaded: list[int] = []
 
     def load(files: DataFrame, batch_id: int) -> None:
         pinned = files.checkpoint()
@@ -79,6 +77,10 @@ def ingest_folder(
         store.replace_partitions(W.good_rows(listing, cells).select("*", tag), fact_table, "load_batch")
         store.replace_partitions(W.bad_rows(listing, cells).select("*", tag), quarantine_table, "load_batch")
         store.replace_partitions(W.rejected_workbooks(listing).select("*", tag), rejected_table, "load_batch")
+        loaded.append(batch_id)
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
-    return run_available(writer)
+    while True:  # a run of this source takes one micro-batch
+        before = len(loaded)
+        query = run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load))
+        if len(loaded) == before:
+            return query
