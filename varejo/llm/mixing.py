@@ -81,25 +81,25 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
 def source_mix(
     docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 17
 ) -> DataFrame:
-    """How much of every document the mix takes: ``doc_id, size, source_size, target, taken, source``.
+    """How much of every document the mix takes: ``doc_id, size, source_size, target, taken, source, text_key``.
 
     Sizes and targets are words; NULL text has none.  ``taken`` counts repeats and never
     exceeds ``max_epochs`` times the size; each source's sum equals its target rounded
     down.  The one document at a source's cut is taken in part.  Reruns give the same
     mix.  An empty table gives no rows; repeated rows count as documents of their own.
+    ``text_key`` is a hash of the text, which tells apart rows without an id.
     """
-    sized = stored(
-        docs.select(F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size")), "mix-sizes"
-    )
+    size = word_count(F.col("text")).alias("size")
+    sized = stored(docs.select("doc_id", "source", size, F.xxhash64("text").alias("text_key")), "mix-sizes")
     sources = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-sources")
     targets = stored(source_targets(sources, weights, max_epochs), "mix-targets").withColumnRenamed("source", "of")
     keyed = sized.withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
-    placed = with_sums_before(keyed, ["source"], ["key", "doc_id", "size"], {"words_before": "size"})
+    placed = with_sums_before(keyed, ["source"], ["key", "doc_id", "text_key"], {"words_before": "size"})
     epochs = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
     rest = F.floor("target") - epochs * F.col("source_size") - F.col("words_before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
     return placed.join(targets, placed["source"].eqNullSafe(targets["of"])).select(
-        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "source"
+        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "source", "text_key"
     )
 
 
@@ -108,18 +108,20 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     ``epoch`` counts from 1 and ``epoch_words`` says how many leading words the epoch
     uses: all of them, but for the document at its source's cut.  Documents that the mix
-    leaves out, and those without words, have no row.  Rows sharing an id share the
-    epochs of the largest share among them.
+    leaves out, and those without words, have no row.  Rows are told apart by id, source and
+    text; rows equal in all three share their words evenly, less a rest below one word each.
     """
-    words, size, own = (free_name(docs, n) for n in ("mix_words", "mix_size", "mix_id"))
-    taken = source_mix(docs).where(F.col("taken") > 0).groupBy(F.col("doc_id").alias(own)).agg(
-        F.max_by("size", "taken").alias(size), F.max("taken").alias(words)
-    )
+    words, size, own, of, text = (free_name(docs, n) for n in ("mix_words", "mix_size", "mix_id", "mix_source", "mix_text"))
+    names = [F.col(a).alias(b) for a, b in (("doc_id", own), ("source", of), ("text_key", text))]
+    taken = source_mix(docs).groupBy(*names).agg(
+        F.first("size").alias(size), F.floor(F.sum("taken") / F.count("*")).cast("long").alias(words)
+    ).where(F.col(words) > 0)
     epoch, used = free_name(docs, "epoch"), free_name(docs, "epoch_words")
-    rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken[own]))
+    same = docs["doc_id"].eqNullSafe(taken[own]) & docs["source"].eqNullSafe(taken[of]) & (F.xxhash64(docs["text"]) == taken[text])
+    rows = docs.join(taken, same)
     rows = rows.withColumn(epoch, F.explode(F.sequence(F.lit(1), F.ceil(F.col(words) / F.col(size)).cast("int"))))
     left = F.col(words) - (F.col(epoch) - 1) * F.col(size)
-    return rows.withColumn(used, F.least(F.col(size), left)).drop(own, size, words)
+    return rows.withColumn(used, F.least(F.col(size), left)).drop(own, of, text, size, words)
 
 
 def documents_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,7 +147,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> B
     share = F.when(F.col("quality") == 1, sample / counts[1]).otherwise(sample / counts[0])
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("doc_id", "quality")
 
-    texts = docs.join(F.broadcast(drawn), "doc_id").select(
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
         F.col("doc_id").cast("long"), F.col("quality").cast("int"), F.col("text").cast("binary").alias("text")
     )
     rows = sorted(texts.collect(), key=lambda row: (row["doc_id"], row["text"] or b""))
