@@ -38,8 +38,9 @@ HASHES = 128
 BAND = 4
 BATCH = 16
 MISS = 1e-7
-# Members of a bucket compared with each other in one piece.
-BLOCK = 1000
+# Members of a bucket compared with each other in one piece (about 300 bytes each).  A larger
+# bucket is copied once per this many members.
+BLOCK = 4096
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _CACHED_WORDS = 1 << 20
