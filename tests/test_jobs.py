@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tests import fixtures
 from tests.conftest import rows_of
 from varejo import schemas
-from varejo.jobs import archive, corrections, daily, ingest, lifecycle, merge, refresh, repair, store, tasks
+from varejo.jobs import archive, corrections, daily, erasure, ingest, lifecycle, merge, refresh, repair, store, tasks
 from varejo.jobs.workspace import Workspace
 from varejo.operators import consolidate, ranking, workbooks
 from varejo.sources import tables
@@ -179,6 +179,50 @@ def test_a_stopped_daily_load_is_finished_by_the_next_run(spark, sf001, monkeypa
     assert loaded == tasks.workbook_folder_ingest(spark, sf001).count()
 
 
+def test_a_daily_step_stopped_before_its_record_is_not_stored_twice(spark, sf001, monkeypatch):
+    ws = Workspace(spark, "t_daily_record")
+    run = dict(database=ws.database, run_id="monday")
+    append, stopped = store.append, set()
+
+    def stop_before_the_record(df, table):
+        if table == ws.table(daily.RUN_LOG) and (name := df.first()["step"]) not in stopped:
+            stopped.add(name)
+            raise KeyboardInterrupt
+        append(df, table)
+
+    monkeypatch.setattr(store, "append", stop_before_the_record)
+    for _ in range(8):  # plan, load, four summaries, collect, history
+        with pytest.raises(KeyboardInterrupt):
+            tasks.daily_refresh_run(spark, sf001, **run)
+    posts = tasks.daily_refresh_run(spark, sf001, **run)
+    assert len(stopped) == 8
+    assert spark.table(ws.table("twitter")).count() == posts.count() > 0
+    facts = spark.table(ws.table("sales"))
+    for name, table in schemas.SUMMARY_TABLES.items():
+        stored = spark.table(ws.table(table)).drop("run_id")
+        assert sorted(rows_of(stored), key=repr) == sorted(rows_of(consolidate.summary(facts, name)), key=repr)
+    assert daily.run_history(spark, ws).count() == 1
+
+
+def test_erased_authors_leave_every_table_and_stay_out(spark):
+    ws = Workspace(spark, "t_erasure")
+    names = ["ana", "ana", "Ana", None, "rui"]  # made up for the test
+    made = [fixtures.post(i, "2019-12-01 00:00:00", "pt", f"t{i}", n, None, True, None) for i, n in enumerate(names)]
+    posts = fixtures.posts(spark, made)
+    store.replace(posts, ws.table("posts"))
+    store.replace(spark.createDataFrame([(0, "a"), (1, "b"), (4, "c"), (9, "d"), (None, "e")], "id long, full_text string"), ws.table("texts"))
+    store.replace(spark.createDataFrame([("ana", "x"), (None, "y")], "user_name string, text string"), ws.table("collected"))
+    where = [ws.table(t) for t in ("posts", "texts", "collected", "erased")]
+    assert erasure.without_erased(posts, where[3]).count() == 5
+    for _ in range(2):  # a second erasure removes nothing
+        erasure.erase_authors(spark.createDataFrame([("ana",), (None,)], "user_name string"), *where)
+        assert {r["id"] for r in spark.table(where[0]).collect()} == {2, 3, 4}
+        assert {r["full_text"] for r in spark.table(where[1]).collect()} == {"c", "d", "e"}
+        assert [r["text"] for r in spark.table(where[2]).collect()] == ["y"]
+        assert spark.table(where[3]).count() == 1
+    assert {r["id"] for r in erasure.without_erased(posts, where[3]).collect()} == {2, 3, 4}
+
+
 def test_an_empty_rerun_of_a_date_removes_its_rows(spark):
     ws = Workspace(spark, "t_dated")
     sales = fixtures.sales(spark)

@@ -15,6 +15,7 @@ from varejo.jobs import tasks
 from varejo.plans import estimates
 from varejo.plans import posts as post_plans
 from varejo.plans import sales as sales_plans
+from varejo.plans import stores as store_plans
 from varejo.plans import workbooks as workbook_plans
 
 CASES = [
@@ -67,6 +68,9 @@ CASES = [
     (tasks.refresh_all_summaries, tasks.REFRESH_ALL_SUMMARIES_SQL),
     (tasks.collect_top_line_posts, post_plans.COLLECT_TOP_LINE_POSTS_SQL),
     (sales_plans.sales_by_store_month, sales_plans.SALES_BY_STORE_MONTH_SQL),
+    (store_plans.store_missing_months, store_plans.STORE_MISSING_MONTHS_SQL),
+    (store_plans.same_store_growth, store_plans.SAME_STORE_GROWTH_SQL),
+    (tasks.sales_names_and_ids_repair, tasks.SALES_NAMES_AND_IDS_REPAIR_SQL),
     (post_plans.line_post_words, post_plans.LINE_POST_WORDS_SQL),
     (tasks.reloaded_sales_repair, tasks.RELOADED_SALES_REPAIR_SQL),
     (tasks.raw_workbook_archive, tasks.RAW_WORKBOOK_ARCHIVE_SQL),

@@ -20,14 +20,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from varejo.jobs import tasks
-from varejo.plans import estimates, posts, sales, workbooks
+from varejo.plans import estimates, marketing, posts, sales, stores, workbooks
 from varejo.session import build_session
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the report and task modules that takes (spark, tables_dir)."""
     found = {}
-    for module in (sales, posts, workbooks, estimates, tasks):
+    for module in (sales, stores, posts, marketing, workbooks, estimates, tasks):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

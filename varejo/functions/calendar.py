@@ -64,3 +64,8 @@ def month_index(year: str | Column = "ANO", month: str | Column = "MES") -> Colu
     y = F.col(year) if isinstance(year, str) else year
     m = F.col(month) if isinstance(month, str) else month
     return y * 12 + (m - 1)
+
+
+def month_start(index: Column) -> Column:
+    """First day of the month with the given :func:`month_index`."""
+    return F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))

@@ -98,7 +98,9 @@ def run_daily(
     All tables are in the workspace's database.  A run with a ``run_at`` loads only
     workbooks modified before it.  Every write is a step recorded in the run log under
     ``run_id`` once it has committed: a run started again with the same ``run_id`` skips
-    the steps already recorded.  One row per run goes to the history table.
+    the steps already recorded.  Summaries and collected posts are stored with their
+    ``run_id``, so a step that stopped between its write and its record adds only the rows that
+    are not stored yet.  One row per run goes to the history table.
     """
     spark = ws.spark
     run_id = run_id or uuid.uuid4().hex
@@ -117,6 +119,13 @@ def run_daily(
         record = spark.createDataFrame([(run, name)], "run_id string, step string")
         store.append(record.withColumn("finished_at", F.current_timestamp()), log)
 
+    def keep(rows: DataFrame, table: str) -> None:
+        rows = rows.withColumn("run_id", F.lit(run_id))
+        if mode == "append" and store.exists(spark, table):
+            kept = spark.table(table).where(F.col("run_id") == run_id)
+            rows = rows.exceptAll(kept.select(*rows.columns)).checkpoint()  # reads the table that is written to
+        store.write(rows, table, mode)
+
     step("plan", lambda: _plan_load(files, ws, run_id, run_at))
     loads = spark.table(log).where("step in ('plan', 'load')").groupBy("run_id").agg(F.collect_set("step").alias("steps"))
     for open_run in loads.where(F.size("steps") == 1).collect():  # this run, and earlier ones that stopped
@@ -126,24 +135,27 @@ def run_daily(
     stacked = with_retry(lambda: consolidate.all_summaries(spark.table(fact)).checkpoint(), retries)
     for name, table in schemas.SUMMARY_TABLES.items():
         snapshot = consolidate.split_summary(stacked, name)
-        step(f"summary:{name}", lambda: store.write(snapshot, ws.table(table), mode))
+        step(f"summary:{name}", lambda: keep(snapshot, ws.table(table)))
     top = ranking.top_of_month(consolidate.split_summary(stacked, "line_month"), year, month, "LINHA")
     collected = with_retry(
         lambda: P.collected_rows(top, posts, texts, suffix, separator, lang, limit).checkpoint(), retries
     )
-    step("collect", lambda: store.write(collected, ws.table(schemas.COLLECTED_TABLE), mode))
+    step("collect", lambda: keep(collected, ws.table(schemas.COLLECTED_TABLE)))
 
     def count(table: str, own: bool = True) -> int:
         stored = spark.table(ws.table(table))
         return (stored.where(F.col("load_batch") == run_id) if own else stored).count()
 
     def record_history() -> None:
+        history = ws.table(HISTORY_TABLE)
+        if store.exists(spark, history) and not spark.table(history).where(F.col("run_id") == run_id).isEmpty():
+            return
         best = top.first()
         row = (
             now, count(LOADED_TABLE), count(schemas.SALES_TABLE), count(QUARANTINE_TABLE),
             count(schemas.SALES_TABLE, own=False), best and best["LINHA"], collected.count(),
         )
-        store.append(spark.createDataFrame([row], schemas.RUN_HISTORY), ws.table(HISTORY_TABLE))
+        store.append(spark.createDataFrame([row], schemas.RUN_HISTORY).withColumn("run_id", F.lit(run_id)), history)
 
     step("history", record_history)
     return collected
@@ -151,4 +163,4 @@ def run_daily(
 
 def run_history(spark: SparkSession, ws: Workspace) -> DataFrame:
     """What each finished run loaded, refreshed and collected."""
-    return spark.table(ws.table(HISTORY_TABLE))
+    return spark.table(ws.table(HISTORY_TABLE)).drop("run_id")

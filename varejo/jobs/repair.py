@@ -1,4 +1,4 @@
-"""Repair of a fact table into which workbooks were loaded more than once."""
+"""Repairs of a fact table: workbooks loaded more than once, missing ids and differing names."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varejo.jobs import refresh, store
+from varejo.operators.names import with_official_names
 
 
 def split_reloads(sales: DataFrame) -> DataFrame:
@@ -35,3 +36,14 @@ def repair_reloads(sales: DataFrame, fact_table: str, removed_table: str, summar
     facts = sales.sparkSession.table(fact_table)
     refresh.refresh_all(facts, summary_tables, "overwrite")
     return facts
+
+
+def repair_names(sales: DataFrame, fact_table: str, summary_tables: Mapping[str, str]) -> DataFrame:
+    """Store the sales with missing ids filled in and one name per id, and replace the four summaries.
+
+    Returns the repaired fact table.  Units per month stay the same.
+    """
+    store.replace(with_official_names(sales), fact_table)
+    facts = sales.sparkSession.table(fact_table)
+    refresh.refresh_all(facts, summary_tables, "overwrite")
+    return facts

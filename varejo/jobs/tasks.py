@@ -150,6 +150,13 @@ def reloaded_sales_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.repair_reloads(sales, ws.table(schemas.SALES_TABLE), ws.table("sales_reloaded"), targets)
 
 
+def sales_names_and_ids_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every sale its missing brand and line ids and one name per id, and refresh the summaries."""
+    ws = Workspace(spark, "names")
+    targets = {name: ws.table(t) for name, t in schemas.SUMMARY_TABLES.items()}
+    return repair.repair_names(tables.sales(spark, tables_dir), ws.table(schemas.SALES_TABLE), targets)
+
+
 def daily_refresh_run(
     spark: SparkSession,
     tables_dir: str,
@@ -182,13 +189,24 @@ def daily_refresh_run(
 
 
 def daily_run_history(
-    spark: SparkSession, tables_dir: str, run_times: str = "2020-01-01T03:00Z,2021-02-01T03:00Z,2021-02-02T03:00Z"
+    spark: SparkSession,
+    tables_dir: str,
+    run_times: str = "2020-01-01T03:00Z,2021-02-01T03:00Z,2021-02-02T03:00Z",
+    year: int = DEFAULT_YEAR,
+    month: int = DEFAULT_MONTH,
+    suffix: str = DEFAULT_SUFFIX,
+    separator: str = DEFAULT_SEPARATOR,
+    lang: str = DEFAULT_LANG,
+    limit: int = DEFAULT_LIMIT,
+    mode: str = "append",
 ) -> DataFrame:
     """Start the daily run at each of the comma-separated times and report what each run did."""
     ws = Workspace(spark, "daily_history")
     for time in run_times.split(","):
         run_at = dt.datetime.fromisoformat(time)
-        daily_refresh_run(spark, tables_dir, database=ws.database, run_id=time, run_at=run_at)
+        daily_refresh_run(
+            spark, tables_dir, year, month, suffix, separator, lang, limit, mode, ws.database, run_id=time, run_at=run_at
+        )
     return daily.run_history(spark, ws)
 
 
@@ -258,6 +276,28 @@ SELECT * FROM vendas QUALIFY loaded_at = min(loaded_at) OVER (
   PARTITION BY ID_MARCA, MARCA, ID_LINHA, LINHA, DATA_VENDA, QTD_VENDA, source_file)
 """
 
+# Frequencies are counted over the sales as given; ids are filled in before names are replaced.
+SALES_NAMES_AND_IDS_REPAIR_SQL = """
+WITH brand_id AS (
+  SELECT MARCA AS name, ID_MARCA AS id FROM vendas WHERE MARCA IS NOT NULL AND ID_MARCA IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY MARCA ORDER BY count(*) DESC, ID_MARCA) = 1),
+brand_name AS (
+  SELECT ID_MARCA AS id, MARCA AS name FROM vendas WHERE MARCA IS NOT NULL AND ID_MARCA IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY ID_MARCA ORDER BY count(*) DESC, MARCA) = 1),
+line_id AS (
+  SELECT LINHA AS name, ID_LINHA AS id FROM vendas WHERE LINHA IS NOT NULL AND ID_LINHA IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY LINHA ORDER BY count(*) DESC, ID_LINHA) = 1),
+line_name AS (
+  SELECT ID_LINHA AS id, LINHA AS name FROM vendas WHERE LINHA IS NOT NULL AND ID_LINHA IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY ID_LINHA ORDER BY count(*) DESC, LINHA) = 1)
+SELECT coalesce(v.ID_MARCA, bi.id) AS ID_MARCA, coalesce(bn.name, v.MARCA) AS MARCA,
+       coalesce(v.ID_LINHA, li.id) AS ID_LINHA, coalesce(ln.name, v.LINHA) AS LINHA,
+       v.DATA_VENDA, v.QTD_VENDA, v.source_file, v.loaded_at
+FROM vendas v
+LEFT JOIN brand_id bi ON v.MARCA = bi.name LEFT JOIN brand_name bn ON coalesce(v.ID_MARCA, bi.id) = bn.id
+LEFT JOIN line_id li ON v.LINHA = li.name LEFT JOIN line_name ln ON coalesce(v.ID_LINHA, li.id) = ln.id
+"""
+
 RAW_WORKBOOK_ARCHIVE_SQL = """
 SELECT r.*, f.modified_at, CAST(year(f.modified_at) AS INTEGER) AS ANO, CAST(month(f.modified_at) AS INTEGER) AS MES,
        CAST(nullif(list_position(f.sheets, r.sheet), 0) AS INTEGER) AS sheet_position
