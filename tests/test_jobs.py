@@ -389,6 +389,27 @@ def test_resumed_ingest_takes_another_batch_size_and_new_files(spark, sf001):
     assert len({(r[6], r[7]) for r in result}) == len(result) == workbooks.good_rows(files, rows).count()
 
 
+def test_resumable_ingest_bounds_the_number_of_batches(spark):
+    named = "concat('/b/', lpad(id, 3, '0'), '.xlsx')"
+    header = "array('ID_MARCA', 'MARCA', 'ID_LINHA', 'LINHA', 'DATA_VENDA', 'QTD_VENDA')"
+    files = spark.range(40).selectExpr(
+        f"{named} AS path", f"{named} AS name", "1L AS size_bytes", "current_timestamp() AS modified_at", "false AS is_dir",
+        "unhex('504B0304') AS magic", "array('S') AS sheets", f"{header} AS header",
+    )
+    rows = spark.range(40).selectExpr(
+        f"{named} AS path", "'S' AS sheet", "2 AS row_num", "'1' AS ID_MARCA", "'A' AS MARCA", "'1' AS ID_LINHA", "'B' AS LINHA",
+        "'43800' AS DATA_VENDA", "string(id) AS QTD_VENDA",
+    )
+    ws = Workspace(spark, "t_bounded")
+    batches = []
+    result = ingest.ingest_resumable(
+        files, rows, ws.table("f"), ws.table("ledger"), ws.table("q"), batch_files=1, on_batch_written=batches.append
+    )
+    assert sorted(r.QTD_VENDA for r in result.collect()) == list(range(40))
+    assert len(batches) == ingest.MOST_BATCHES
+    assert [path for paths in batches for path in paths] == sorted(r.path for r in files.collect())
+
+
 def test_incremental_summary_after_a_stop_before_the_switch(spark, odd, monkeypatch):
     ws = Workspace(spark, "t_incr_stop")
     sales = tables.sales(spark, odd)
