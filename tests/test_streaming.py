@@ -11,9 +11,11 @@ from tests import fixtures
 from tests.conftest import rows_of
 from varejo import schemas
 from varejo.jobs.workspace import Workspace
-from varejo.operators import consolidate
+from varejo.operators import consolidate, workbooks
+from varejo.sources import tables
 from varejo.streaming import posts as post_streams
 from varejo.streaming import sales as sale_streams
+from varejo.streaming import workbooks as workbook_streams
 
 
 def forget_last_commit(checkpoint: str) -> None:
@@ -70,6 +72,17 @@ def test_row_dedup_passes_each_distinct_row_once(spark):
     assert spark.table(ws.table("clean")).count() == 9
 
 
+def test_workbook_listing_of_many_files_is_one_micro_batch(spark, sf001):
+    ws = Workspace(spark, "t_stream_listing")
+    files, rows = tables.workbook_files(spark, sf001), tables.workbook_rows(spark, sf001)
+    files.repartition(8).write.parquet(f"{ws.path('landing')}/piece-1")
+    stream = workbook_streams.read_listing_stream(spark, f"{ws.path('landing')}/*")
+    workbook_streams.ingest(stream, rows, ws.table("f"), ws.table("q"), ws.table("r"), ws.path("checkpoint"))
+    got = spark.table(ws.table("f"))
+    assert got.select("load_batch").distinct().count() == 1
+    assert sorted(rows_of(got.drop("load_batch")), key=repr) == sorted(rows_of(workbooks.good_rows(files, rows)), key=repr)
+
+
 def test_daily_units_drop_rows_behind_the_watermark(spark):
     ws = Workspace(spark, "t_stream_daily")
     landing = ws.path("landing")

@@ -11,12 +11,17 @@ from varejo.operators import workbooks as W
 from varejo.schemas import WORKBOOK_FILE
 from varejo.sources import workbooks as workbook_source
 from varejo.sources.landing import stream_files
+from varejo.streaming.batches import sized_batches
 from varejo.streaming.sinks import run_available
 
 
-def read_listing_stream(spark: SparkSession, path: str, files_per_batch: int = 4) -> DataFrame:
-    """Listing entries of landed workbook files, as Parquet files under ``path``."""
-    return spark.readStream.schema(WORKBOOK_FILE).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_listing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Listing entries of landed workbook files, as Parquet files under ``path``.
+
+    Every micro-batch of :func:`ingest` scans the row table, so by default one takes all
+    entries that have landed, up to a size that only millions of workbooks reach.
+    """
+    return sized_batches(spark.readStream.schema(WORKBOOK_FILE), files_per_batch).parquet(path)
 
 
 def ingest(
@@ -37,6 +42,7 @@ def ingest(
     new_files = listing.dropDuplicates(["path"])
 
     def load(files: DataFrame, batch_id: int) -> None:
+        files = files.checkpoint()  # read three times, and each read would update the state again
         batch = f"{batch_id:012d}"
         tag = F.lit(batch).alias("load_batch")
         store.replace_partitions(W.good_rows(files, rows).select("*", tag), fact_table, "load_batch")
