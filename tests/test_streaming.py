@@ -72,6 +72,16 @@ def test_row_dedup_passes_each_distinct_row_once(spark):
     assert spark.table(ws.table("clean")).count() == 9
 
 
+def test_many_small_files_make_one_micro_batch(spark):
+    ws = Workspace(spark, "t_stream_small_files")
+    landing = ws.path("landing")
+    fixtures.sales(spark).repartition(8).write.parquet(f"{landing}/piece-1")
+    stream = sale_streams.read_sales_stream(spark, f"{landing}/*")
+    sale_streams.distinct_rows(stream, ws.table("clean"), ws.path("checkpoint"), 2)
+    got = spark.table(ws.table("clean"))
+    assert (got.count(), got.select("load_batch").distinct().count()) == (8, 1)
+
+
 def test_workbook_listing_of_many_files_is_one_micro_batch(spark, sf001):
     ws = Workspace(spark, "t_stream_listing")
     files, rows = tables.workbook_files(spark, sf001), tables.workbook_rows(spark, sf001)

@@ -8,16 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from varejo.operators import posts as P
 from varejo.schemas import ARCHIVED_POST
+from varejo.streaming.batches import sized_batches
 from varejo.streaming.sinks import append_once, one_copy_per_batch, run_available, upsert_by_key
 
 
-def read_post_stream(spark: SparkSession, path: str, files_per_batch: int = 4, fmt: str = "parquet") -> DataFrame:
+def read_post_stream(spark: SparkSession, path: str, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Archived posts as they land as files under ``path`` (Parquet or JSON), oldest first.
 
     The declared post schema is applied, never inferred; JSON records that do
-    not fit it fail the micro-batch.
+    not fit it fail the micro-batch.  Micro-batches are cut by size unless
+    ``files_per_batch`` is given.
     """
-    reader = spark.readStream.schema(ARCHIVED_POST).option("maxFilesPerTrigger", files_per_batch).format(fmt)
+    reader = sized_batches(spark.readStream.schema(ARCHIVED_POST), files_per_batch).format(fmt)
     if fmt == "json":
         reader = reader.option("mode", "FAILFAST")
     return reader.load(path)
