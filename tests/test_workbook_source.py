@@ -111,6 +111,18 @@ def test_rows_without_a_number_follow_each_other(tmp_path):
     assert decode_workbook(contents[0]) == decode_workbook(contents[1])
 
 
+def test_decoded_rows_leave_in_pieces(tmp_path, monkeypatch):
+    import pandas as pd
+
+    monkeypatch.setattr(source, "ROWS_AT_ONCE", 4)
+    for name in "ab":
+        write_workbook(f"{tmp_path}/{name}", [("S", [["MARCA"], *([f"{name}{i}"] for i in range(5))])])
+    files = pd.DataFrame({"path": ["a", "b"], "content": [(tmp_path / name).read_bytes() for name in "ab"]})
+    pieces = list(source._decode_batches(iter([files])))
+    assert [len(piece) for piece in pieces] == [4, 4, 2]
+    assert list(pd.concat(pieces)["MARCA"]) == [f"{name}{i}" for name in "ab" for i in range(5)]
+
+
 def test_dates_counted_from_1904(spark, tmp_path):
     path = str(tmp_path / "mac.xlsx")
     write_workbook(path, [("V", [HEADER, [1, "A", 1, "B", 43800 - 1462, 1], [1, "A", 1, "B", "05/12/2019", 1]])], date1904=True)

@@ -24,7 +24,8 @@ from varejo.sources.storage import locate, qualified
 
 # The columns of Spark's binaryFile source.
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-TASK_BYTES = 64 << 20
+# Zipped workbooks grow many times over when they are decoded.
+TASK_BYTES = 8 << 20
 
 
 def _listed(root: str, recursive: bool) -> list[tuple[str, int]]:
